@@ -36,6 +36,9 @@ def java_split_regex(s: str, pattern: str) -> list[str]:
     if s == "":
         return [""]
     parts = re.split(pattern, s)
+    first = re.match(pattern, s)
+    if first is not None and first.end() == 0 and parts and parts[0] == "":
+        parts = parts[1:]  # Java drops the leading empty token of a zero-width match at 0
     while parts and parts[-1] == "":
         parts.pop()
     return parts
