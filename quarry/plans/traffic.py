@@ -56,8 +56,8 @@ def parse_flow_records(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def flow_last_per_phone(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Per phone, its last record's volumes (the original reducer overwrote
-    instead of adding), written as ``phone<TAB>up<TAB>down<TAB>total``."""
+    """Per phone, the volumes of its last record (the last record replaces
+    earlier ones; nothing is added), written as ``phone<TAB>up<TAB>down<TAB>total``."""
     folder = run_folder(spark, "flow_last_per_phone", out)
     report = last_per_phone(flow_records(spark, tables_dir))
     _write_report(report, f"{folder}/report")
