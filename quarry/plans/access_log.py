@@ -19,6 +19,7 @@ from quarry.plans._common import write_report
 from quarry.session import run_folder
 from quarry.sources.tables import ACCESS_LOG, read_table
 from quarry.sources.text_files import write_lines
+from quarry.plans._sql import LOG_FIELDS, log_time_valid
 
 MIN_FIELDS = 12  # a line with more than eleven fields is well formed
 
@@ -186,3 +187,47 @@ def ips_only_first_day(spark: SparkSession, tables_dir: str, d1: str = "10/03/20
     first = lines.where(on_day(d1)).select("line_id", field_at("_f", 0).alias("client"))
     second = lines.where(on_day(d2)).select(field_at("_f", 0).alias("client")).distinct()
     return first.join(second, "client", "left_anti").select("line_id", "client")
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+CLEAN_ACCESS_LOG_SQL = f"SELECT line_id, line FROM ({LOG_FIELDS}) WHERE len(f) >= 12"
+
+HOURLY_HITS_SQL = f"""
+SELECT CASE WHEN len(f) >= 4 AND {log_time_valid('f[4]')} THEN substr(f[4], 12, 2) END AS hour,
+       count(*) AS n
+FROM ({LOG_FIELDS}) GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+EXTRACT_URLS_SQL = f"SELECT line_id, CASE WHEN len(f) >= 7 THEN f[7] END AS url FROM ({LOG_FIELDS})"
+
+FILTER_LOG_DAY_SQL = f"""
+SELECT line_id, f[4] AS time, line FROM ({LOG_FIELDS})
+WHERE len(f) >= 4 AND starts_with(f[4], '17/03/2025')
+"""
+
+REQUESTS_PER_CLIENT_SQL = f"SELECT f[1] AS client, count(*) AS n FROM ({LOG_FIELDS}) WHERE len(f) >= 12 GROUP BY 1"
+
+URL_HITS_PER_DAY_SQL = f"""
+SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day, f[7] AS url, count(*) AS n
+FROM ({LOG_FIELDS}) WHERE len(f) >= 7 AND {log_time_valid('f[4]')} GROUP BY 1, 2
+"""
+
+DISTINCT_VISITORS_PER_URL_SQL = f"""
+SELECT f[7] AS url, count(DISTINCT f[1]) AS visitors FROM ({LOG_FIELDS}) WHERE len(f) >= 12 GROUP BY 1
+"""
+
+DISTINCT_ACCESS_LINES_SQL = "SELECT line, min(line_id) AS first_line_id FROM access_log_lines GROUP BY line"
+
+COMMON_IPS_TWO_DAYS_SQL = f"""
+SELECT f[1] AS client FROM ({LOG_FIELDS}) WHERE len(f) >= 4 AND starts_with(f[4], '10/03/2025')
+INTERSECT
+SELECT f[1] FROM ({LOG_FIELDS}) WHERE len(f) >= 4 AND starts_with(f[4], '11/03/2025')
+"""
+
+IPS_ONLY_FIRST_DAY_SQL = f"""
+SELECT line_id, f[1] AS client FROM ({LOG_FIELDS}) d1
+WHERE len(f) >= 4 AND starts_with(f[4], '10/03/2025')
+  AND NOT EXISTS (SELECT 1 FROM ({LOG_FIELDS}) d2
+                  WHERE len(d2.f) >= 4 AND starts_with(d2.f[4], '11/03/2025') AND d2.f[1] = d1.f[1])
+"""

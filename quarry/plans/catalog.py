@@ -18,6 +18,7 @@ from quarry.plans.traffic import flow_records, totals_per_phone
 from quarry.session import run_folder
 from quarry.sources import jdbc
 from quarry.sources.tables import CATALOG_CHANGES, read_table
+from quarry.plans._sql import CATALOG, VALID_ORDERS
 
 CHANGE_VALUES = ("pname", "price_cents")
 
@@ -112,3 +113,18 @@ def last_value_lookup(spark: SparkSession, tables_dir: str, url: str | None = No
     last = changes.groupBy("pid").agg(F.max_by("price_cents", "change_seq").alias("value"))
     found = wanted.join(last, "pid", "left")
     return found.select("pid", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+KEYS_EXIST_LOOKUP_SQL = f"""
+SELECT o.pid, c.pid IS NOT NULL AS found
+FROM (SELECT DISTINCT pid FROM ({VALID_ORDERS})) o LEFT JOIN ({CATALOG}) c ON o.pid = c.pid
+"""
+
+LAST_VALUE_LOOKUP_SQL = f"""
+SELECT o.pid, CAST(coalesce(l.value, 0) AS BIGINT) AS value
+FROM (SELECT DISTINCT pid FROM ({VALID_ORDERS})) o
+LEFT JOIN (SELECT pid, arg_max_null(price_cents, change_seq) AS value FROM catalog_changes GROUP BY pid) l
+  ON o.pid = l.pid
+"""

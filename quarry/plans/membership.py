@@ -24,3 +24,21 @@ def node_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     seconds = (F.unix_micros("down_at") - F.unix_micros("up_at")) / F.lit(1_000_000.0)
     return per_node.select("node", "host", "up_at", "down_at", seconds.alias("seconds"))
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+NODE_UPTIME_SQL = """
+SELECT node, arg_max_null(host, event_seq) AS host,
+       min(event_time) FILTER (WHERE state = 'up') AS up_at,
+       min(event_time) FILTER (WHERE state = 'down') AS down_at,
+       (epoch_us(min(event_time) FILTER (WHERE state = 'down'))
+        - epoch_us(min(event_time) FILTER (WHERE state = 'up'))) / 1000000.0 AS seconds
+FROM node_events GROUP BY node
+"""
+
+LIVE_MEMBERS_SQL = """
+SELECT node, host FROM (SELECT node, arg_max_null(state, event_seq) AS state, arg_max_null(host, event_seq) AS host
+                        FROM node_events GROUP BY node)
+WHERE state = 'up'
+"""

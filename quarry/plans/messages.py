@@ -133,3 +133,42 @@ def messages_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records per (topic, key); a null key is one group per topic."""
     per_record = message_log(spark, tables_dir).select("topic", "key", "partition", "offset").distinct()
     return per_record.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+CONSUME_FROM_EARLIEST_SQL = 'SELECT topic, "partition", "offset", key, value FROM broker_messages'
+
+INGESTED_RECORDS_SQL = 'SELECT topic, "partition", "offset", key, value, "timestamp" FROM broker_messages'
+
+DEDUP_MESSAGES_SQL = 'SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM broker_messages'
+
+STAMP_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", key,
+       CAST(epoch_ms("timestamp") AS VARCHAR) || ',' || coalesce(value, 'null') AS value
+FROM broker_messages
+"""
+
+DELIVERY_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE value IS NOT NULL) AS success, count(*) FILTER (WHERE value IS NULL) AS error
+FROM broker_messages
+"""
+
+LATEST_VALUE_PER_KEY_SQL = """
+SELECT topic, key, value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS rn
+  FROM broker_messages WHERE key IS NOT NULL
+) WHERE rn = 1
+"""
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM broker_messages GROUP BY topic, "partition"
+"""
+
+MESSAGES_PER_KEY_SQL = """
+SELECT topic, key, count(DISTINCT ("partition", "offset")) AS records FROM broker_messages GROUP BY topic, key
+"""

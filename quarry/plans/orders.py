@@ -27,6 +27,7 @@ from quarry.operators.parse import (
 from quarry.session import run_folder
 from quarry.sources.tables import ORDERS, PRODUCTS, read_table
 from quarry.sources.text_files import tag_by_file_name, write_delimited
+from quarry.plans._sql import CATALOG, VALID_ORDERS, VALID_PRODUCTS
 
 FILE_KINDS = ("order", "product")  # a file's kind is the first of these its name contains
 
@@ -295,3 +296,70 @@ def hash_partition_by_key(spark: SparkSession, tables_dir: str, out: str | None
     placed.write.partitionBy("bucket").parquet(folder)
     saved = spark.read.parquet(folder)
     return saved.select("line_id", "pid", "amount", F.col("bucket").cast("int").alias("bucket"))
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+SCALE_ORDER_AMOUNTS_SQL = f"SELECT line_id, pid, CAST(amount AS BIGINT) * 2 AS doubled FROM ({VALID_ORDERS})"
+
+FILTER_ODD_AMOUNTS_SQL = f"SELECT line_id, id, pid, amount FROM ({VALID_ORDERS}) WHERE amount % 2 <> 0"
+
+AMOUNT_PER_PRODUCT_SQL = f"SELECT pid, CAST(sum(amount) AS BIGINT) AS amount FROM ({VALID_ORDERS}) GROUP BY pid"
+
+SUM_COUNT_PER_PRODUCT_SQL = f"""
+SELECT pid, CAST(sum(amount) AS BIGINT) AS total, count(*) AS n, sum(amount) / count(*) AS mean
+FROM ({VALID_ORDERS}) GROUP BY pid
+"""
+
+AGGREGATE_BY_KEY_SHARDS_SQL = f"""
+SELECT pid, CAST(sum(m) AS BIGINT) AS value FROM (
+  SELECT pid, line_id % 4 AS shard, greatest(max(amount), 0) AS m FROM ({VALID_ORDERS}) GROUP BY 1, 2
+) GROUP BY pid
+"""
+
+FOLD_BY_KEY_SHARDS_SQL = f"""
+SELECT pid, CAST(sum(s) AS BIGINT) AS value FROM (
+  SELECT pid, line_id % 4 AS shard, sum(amount) + 10 AS s FROM ({VALID_ORDERS}) GROUP BY 1, 2
+) GROUP BY pid
+"""
+
+SHARD_MAXIMA_SQL = f"SELECT CAST(line_id % 4 AS INTEGER) AS shard, max(amount) AS max_amount FROM ({VALID_ORDERS}) GROUP BY 1"
+
+SUM_SHARD_MAXIMA_SQL = f"""
+SELECT CAST(sum(m) AS BIGINT) AS total FROM (SELECT line_id % 4 AS shard, max(amount) AS m FROM ({VALID_ORDERS}) GROUP BY 1)
+"""
+
+SELECT_SHARD_SQL = f"SELECT line_id, id, pid, amount FROM ({VALID_ORDERS}) WHERE line_id % 4 = 1"
+
+ENRICHED_ORDERS_SQL = f"""
+SELECT o.line_id, o.id, c.pname, o.amount FROM ({VALID_ORDERS}) o LEFT JOIN ({CATALOG}) c ON o.pid = c.pid
+"""
+
+ORDER_PRODUCT_PAIRS_SQL = f"""
+SELECT o.line_id AS order_line_id, p.line_id AS product_line_id, o.id, o.pid, o.amount, p.pname
+FROM ({VALID_ORDERS}) o JOIN ({VALID_PRODUCTS}) p ON o.pid = p.pid
+"""
+
+ORDERS_LEFT_JOIN_PRODUCTS_SQL = f"""
+SELECT o.line_id AS order_line_id, p.line_id AS product_line_id, o.id, o.pid, o.amount, p.pname
+FROM ({VALID_ORDERS}) o LEFT JOIN ({VALID_PRODUCTS}) p ON o.pid = p.pid
+"""
+
+ORDERS_RIGHT_JOIN_PRODUCTS_SQL = f"""
+SELECT o.line_id AS order_line_id, p.line_id AS product_line_id, o.id, p.pid, o.amount, p.pname
+FROM ({VALID_ORDERS}) o RIGHT JOIN ({VALID_PRODUCTS}) p ON o.pid = p.pid
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+SELECT line_id, id, pid, amount FROM ({VALID_ORDERS}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({VALID_PRODUCTS}) p WHERE p.pid = o.pid)
+"""
+
+PRODUCT_AMOUNT_TOTALS_SQL = f"""
+SELECT pname, CAST(sum(amount) AS BIGINT) AS amount, count(*) AS lines FROM ({ENRICHED_ORDERS_SQL}) GROUP BY pname
+"""
+
+SAMPLE_BY_KEY_SQL = f"""
+SELECT line_id, id, pid, amount FROM ({VALID_ORDERS})
+WHERE ('0x' || substr(md5('1:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT < 0.4 * 4294967296
+"""

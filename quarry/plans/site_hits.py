@@ -13,6 +13,7 @@ from quarry.operators.parse import parse_hits, rejected, valid, valid_hits
 from quarry.session import run_folder
 from quarry.sources.tables import SITE_HITS, read_table
 from quarry.sources.text_files import write_routed
+from quarry.plans._sql import VALID_HITS
 
 OWN_HOST = "www.own-site.example"
 
@@ -55,3 +56,14 @@ def zip_sorted_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         [utf16_sort_key("line"), F.col("line_id")],
     )
     return zipped.select("pos", "left_line_id", "right_line_id")
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+PARSE_SITE_HITS_SQL = VALID_HITS
+
+SITE_HITS_ROUTED_SQL = f"""
+SELECT CASE WHEN contains(site, 'www.own-site.example') THEN 'self' ELSE 'other' END AS route,
+       site, CAST(sum(hits) AS BIGINT) AS hits
+FROM ({VALID_HITS}) GROUP BY site
+"""

@@ -17,6 +17,7 @@ from quarry.operators.parse import parse_flow, rejected, valid, valid_flow
 from quarry.session import run_folder
 from quarry.sources.tables import FLOW, read_table
 from quarry.sources.text_files import write_delimited
+from quarry.plans._sql import VALID_FLOW
 
 REPORT_COLUMNS = ("phone", "up", "down", "total")
 
@@ -135,3 +136,30 @@ def shared_flow_reports(spark: SparkSession, tables_dir: str, out: str | None =
     last = spark.read.parquet(f"{folder}/last").select("phone", F.col("total").alias("last_total"))
     sums = spark.read.parquet(f"{folder}/totals").select("phone", F.col("total").alias("sum_total"))
     return last.join(sums, "phone", "full").select("phone", "last_total", "sum_total")
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+PARSE_FLOW_RECORDS_SQL = VALID_FLOW
+
+FLOW_TOTALS_PER_PHONE_SQL = f"""
+SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM ({VALID_FLOW}) GROUP BY phone
+"""
+
+FLOW_LAST_PER_PHONE_SQL = f"""
+SELECT phone, arg_max(up, line_id) AS up, arg_max(down, line_id) AS down,
+       arg_max(up, line_id) + arg_max(down, line_id) AS total
+FROM ({VALID_FLOW}) GROUP BY phone
+"""
+
+PHONE_BUCKET_COUNTS_SQL = f"""
+SELECT CASE WHEN length(phone) >= 3 AND substr(phone, 1, 3) = '136' THEN 1
+            WHEN length(phone) >= 3 AND substr(phone, 1, 3) = '137' THEN 2
+            WHEN length(phone) >= 3 AND substr(phone, 1, 3) = '138' THEN 3
+            WHEN length(phone) >= 3 AND substr(phone, 1, 3) = '139' THEN 4
+            ELSE 0 END AS bucket,
+       count(*) AS records, count(DISTINCT phone) AS phones, CAST(sum(total) AS BIGINT) AS total
+FROM ({VALID_FLOW}) GROUP BY 1
+"""

@@ -21,6 +21,7 @@ from quarry.plans._common import temp_view
 from quarry.session import run_folder
 from quarry.sources.tables import WORDS, read_table
 from quarry.sources.text_files import write_delimited
+from quarry.plans._sql import java_split
 
 SPLIT_PATTERN = "[ \t]+"  # default delimiter of the SQL split: runs of spaces and tabs
 
@@ -96,3 +97,10 @@ def rebalance_files(spark: SparkSession, tables_dir: str, out: str | None = None
     folder = run_folder(spark, "rebalance_files", out)
     lines = read_table(spark, tables_dir, WORDS).select("line_id", "file_name", "line")
     return layout.save_table(layout.rebalance(lines, n), folder)
+
+
+# --- DuckDB statements of the results (used as test oracles) -----------------
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({java_split('line', "' '")}) AS word FROM word_lines) GROUP BY word
+"""
