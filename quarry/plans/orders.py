@@ -212,7 +212,7 @@ def checkpoint_enriched_orders(spark: SparkSession, tables_dir: str, out: str |
     """Save the enriched orders under the shared checkpoint folder and
     continue from the saved copy; the returned frame reads only that copy."""
     folder = run_folder(spark, "checkpoint_enriched_orders", out)
-    return layout.save_table(enrich_orders(spark, tables_dir), folder)
+    return layout.save_table(enrich_orders(spark, tables_dir), f"{folder}/enriched_orders")
 
 
 # --- joins and set difference ----------------------------------------------------
@@ -272,7 +272,7 @@ def sort_by_text_key(spark: SparkSession, tables_dir: str, out: str | None = Non
     folder = run_folder(spark, "sort_by_text_key", out)
     o = orders(spark, tables_dir).select("line_id", "id", "pid", "amount")
     ranked = ordering.with_positions(o, [utf16_sort_key("id"), F.col("line_id")], name="pos")
-    return layout.save_table(ranked.select("pos", "line_id", "id", "pid", "amount"), folder)
+    return layout.save_table(ranked.select("pos", "line_id", "id", "pid", "amount"), f"{folder}/sorted")
 
 
 def sample_by_key(spark: SparkSession, tables_dir: str, fraction: float = 0.4, seed: int = 1) -> DataFrame:
@@ -289,15 +289,18 @@ def sample_rows_bernoulli(spark: SparkSession, tables_dir: str, fraction: float
 
 def hash_partition_by_key(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 8) -> DataFrame:
     """Valid order lines laid out in ``n`` partition folders by a hash of the
-    pid, so all lines of a product sit together."""
+    pid, so all lines of a product sit together.
+
+    Every scan task writes its rows straight into the bucket folders, so no
+    shuffle is needed and a product holding a large share of the lines is
+    written by many tasks, not one.
+    """
     folder = run_folder(spark, "hash_partition_by_key", out)
     o = orders(spark, tables_dir).select("line_id", "pid", "amount")
-    placed = layout.place_by_id(o.withColumn("bucket", layout.hash_bucket(["pid"], n)), n, "bucket")
-    placed.write.partitionBy("bucket").parquet(folder)
-    saved = spark.read.parquet(folder)
+    o.withColumn("bucket", layout.hash_bucket(["pid"], n)).write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select("line_id", "pid", "amount", F.col("bucket").cast("int").alias("bucket"))
 
-
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 SCALE_ORDER_AMOUNTS_SQL = f"SELECT line_id, pid, CAST(amount AS BIGINT) * 2 AS doubled FROM ({VALID_ORDERS})"

@@ -37,11 +37,11 @@ def routed_site_hits(hits: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
 def site_hits_routed(spark: SparkSession, tables_dir: str, out: str | None = None,
                      own_host: str = OWN_HOST) -> DataFrame:
     """Per-site sums written as ``hits site`` lines into one UTF-8 text
-    folder per route (``route=self`` and ``route=other``)."""
+    folder per route (``routes/route=self`` and ``routes/route=other``)."""
     folder = run_folder(spark, "site_hits_routed", out)
     hits = valid_hits(read_table(spark, tables_dir, SITE_HITS).select("line_id", "line"))
     routed = routed_site_hits(hits, own_host)
-    write_routed(routed, "route", F.concat_ws(" ", F.col("hits").cast("string"), "site"), folder)
+    write_routed(routed, "route", F.concat_ws(" ", F.col("hits").cast("string"), "site"), f"{folder}/routes")
     return routed
 
 

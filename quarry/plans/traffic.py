@@ -85,8 +85,8 @@ def flow_by_prefix_outputs(spark: SparkSession, tables_dir: str, out: str | None
     report = with_bucket(last_per_phone(flow_records(spark, tables_dir)))
     order = [F.col("bucket"), utf16_sort_key("phone")]
     laid_out = report.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid_out.write.partitionBy("bucket").parquet(folder)
-    saved = spark.read.parquet(folder)
+    laid_out.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(F.col("bucket").cast("int").alias("bucket"), *REPORT_COLUMNS)
 
 
@@ -96,8 +96,8 @@ def flow_sorted_in_buckets(spark: SparkSession, tables_dir: str, out: str | None
     records = with_bucket(flow_records(spark, tables_dir))
     order = [F.col("bucket"), F.col("total").desc()]
     laid_out = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid_out.write.partitionBy("bucket").parquet(folder)
-    saved = spark.read.parquet(folder)
+    laid_out.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(
         F.col("bucket").cast("int").alias("bucket"), "line_id", "phone", "up", "down", "total"
     )

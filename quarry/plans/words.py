@@ -89,14 +89,14 @@ def compact_files(spark: SparkSession, tables_dir: str, out: str | None = None,
     """
     folder = run_folder(spark, "compact_files", out)
     lines = read_table(spark, tables_dir, WORDS).select("line_id", "file_name", "line")
-    return layout.save_table(layout.compact(lines, n), folder)
+    return layout.save_table(layout.compact(lines, n), f"{folder}/lines")
 
 
 def rebalance_files(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 16) -> DataFrame:
     """Rewrite the word lines into exactly ``n`` files of near-equal row counts."""
     folder = run_folder(spark, "rebalance_files", out)
     lines = read_table(spark, tables_dir, WORDS).select("line_id", "file_name", "line")
-    return layout.save_table(layout.rebalance(lines, n), folder)
+    return layout.save_table(layout.rebalance(lines, n), f"{folder}/lines")
 
 
 # --- DuckDB statements of the results (used as test oracles) -----------------
