@@ -90,7 +90,9 @@ def enrich_broadcast(facts: DataFrame, lookup: DataFrame, key: str,
     the job.  Facts are never dropped or multiplied because the lookup has
     one row per key.
     """
-    side, _ = broadcast_if_small(lookup, max_bytes)
+    side, small = broadcast_if_small(lookup, max_bytes)
+    if not small:
+        side = side.hint("merge")
     return facts.join(side, on=key, how="left")
 
 

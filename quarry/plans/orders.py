@@ -244,9 +244,22 @@ def left_join_orders_products(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def right_join_orders_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pair, plus each product line never ordered (order side null)."""
-    pairs = joins.right_join(_order_side(spark, tables_dir), _product_side(spark, tables_dir), ["pid"])
-    return pairs.select(*JOIN_COLUMNS)
+    """Every pair, plus each product line never ordered (order side null).
+
+    Planned as the inner pairs plus the catalog lines whose pid no order
+    has, instead of a right outer join: a best-selling product's orders sit
+    on the side an outer join cannot split, while the inner join and the
+    anti join against the (pre-aggregated) distinct ordered pids both can.
+    """
+    order_side = _order_side(spark, tables_dir)
+    product_side = _product_side(spark, tables_dir)
+    pairs = joins.inner_join(order_side, product_side, ["pid"]).select(*JOIN_COLUMNS)
+    ordered_pids = order_side.select("pid").distinct()
+    never_ordered = product_side.join(ordered_pids, "pid", "left_anti").select(
+        F.lit(None).cast("bigint").alias("order_line_id"), "product_line_id",
+        F.lit(None).cast("string").alias("id"), "pid", F.lit(None).cast("int").alias("amount"), "pname",
+    )
+    return pairs.unionByName(never_ordered)
 
 
 def cogroup_orders_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def flow_sorted_in_buckets(spark: SparkSession, tables_dir: str, out: str | None
     """Every valid record in its prefix bucket's output, by total descending."""
     folder = run_folder(spark, "flow_sorted_in_buckets", out)
     records = with_bucket(flow_records(spark, tables_dir))
-    order = [F.col("bucket"), F.col("total").desc()]
+    # line_id breaks ties so that many equal totals still spread over several ranges.
+    order = [F.col("bucket"), F.col("total").desc(), F.col("line_id")]
     laid_out = records.repartitionByRange(*order).sortWithinPartitions(*order)
     laid_out.write.partitionBy("bucket").parquet(f"{folder}/buckets")
     saved = spark.read.parquet(f"{folder}/buckets")
