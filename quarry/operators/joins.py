@@ -103,3 +103,24 @@ def enrich_shuffle(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     key's partition on the facts side and replicates the lookup row for it.
     """
     return facts.join(lookup.hint("merge"), on=key, how="left")
+
+
+def flag_exists(df: DataFrame, table: DataFrame, keys: Sequence[str], out: str = "found") -> DataFrame:
+    """``df`` with ``out``: whether ``table`` has a row with the same keys.
+
+    ``table`` is reduced to its distinct keys first, so every row of ``df``
+    appears exactly once however often its key repeats in ``table``.
+    """
+    present = table.select(*keys).distinct().withColumn(out, F.lit(True))
+    flagged = df.join(present, on=list(keys), how="left")
+    return flagged.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+
+
+def lookup_last(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str, order: str,
+                out: str = "value", default=0) -> DataFrame:
+    """``df`` with ``out``: ``value`` of the row of ``table`` with the greatest
+    ``order`` among those with the same keys; ``default`` when there is none
+    or that value is null."""
+    last = table.groupBy(*keys).agg(F.max_by(value, order).alias(out))
+    found = df.join(last, on=list(keys), how="left")
+    return found.withColumn(out, F.coalesce(F.col(out), F.lit(default)))

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import joins
 from quarry.plans._common import write_report
+from quarry.plans._sql import CATALOG, VALID_ORDERS
 from quarry.plans.orders import catalog, orders, products
 from quarry.plans.traffic import flow_records, totals_per_phone
 from quarry.session import run_folder
 from quarry.sources import jdbc
 from quarry.sources.tables import CATALOG_CHANGES, read_table
-from quarry.plans._sql import CATALOG, VALID_ORDERS
 
 CHANGE_VALUES = ("pname", "price_cents")
 
@@ -93,11 +94,10 @@ def keys_exist_lookup(spark: SparkSession, tables_dir: str, url: str | None = No
     url = url or jdbc.jdbc_url(spark)
     wanted = orders(spark, tables_dir).select("pid").distinct()
     if url:
-        known = jdbc.read_table(spark, url, table).select("pid").distinct()
+        known = jdbc.read_table(spark, url, table).select("pid")
     else:
         known = catalog(products(spark, tables_dir)).select("pid")
-    flagged = wanted.join(known.select("pid", F.lit(True).alias("found")), "pid", "left")
-    return flagged.select("pid", F.coalesce("found", F.lit(False)).alias("found"))
+    return joins.flag_exists(wanted, known, ["pid"]).select("pid", "found")
 
 
 def last_value_lookup(spark: SparkSession, tables_dir: str, url: str | None = None,
@@ -110,9 +110,8 @@ def last_value_lookup(spark: SparkSession, tables_dir: str, url: str | None = No
         changes = jdbc.read_table(spark, url, table)
     else:
         changes = read_table(spark, tables_dir, CATALOG_CHANGES)
-    last = changes.groupBy("pid").agg(F.max_by("price_cents", "change_seq").alias("value"))
-    found = wanted.join(last, "pid", "left")
-    return found.select("pid", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
+    found = joins.lookup_last(wanted, changes, ["pid"], "price_cents", "change_seq", default=0)
+    return found.select("pid", F.col("value").cast("bigint").alias("value"))
 
 
 # --- DuckDB statements of the results (used as test oracles) -----------------

@@ -125,6 +125,27 @@ def intercept(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]])
     return reduce(lambda acc, step: acc.transform(step), steps, df)
 
 
+def publish_stream(stream: DataFrame, sink: KafkaSink | FolderSink, checkpoint: str,
+                   trigger: dict | None = None):
+    """Continuously send a streaming frame's ``topic, key, value`` rows.
+
+    The checkpoint records which input has been sent, so a restarted query
+    neither skips nor (for the folder sink) repeats messages; Kafka delivery
+    on restart is at least once.
+    """
+    cols = [c for c in ("topic", "key", "value", "partition") if c in stream.columns]
+    writer = stream.select(*cols).writeStream.option("checkpointLocation", checkpoint)
+    if isinstance(sink, KafkaSink):
+        writer = (
+            writer.format("kafka")
+            .option("kafka.bootstrap.servers", sink.bootstrap_servers)
+            .option("kafka.acks", sink.acks)
+        )
+    else:
+        writer = writer.format("parquet").option("path", sink.path).partitionBy("topic")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def publish(df: DataFrame, sink: KafkaSink | FolderSink) -> DataFrame:
     """Send ``topic, key, value`` (plus ``partition`` when present) and return
     what was sent.  A failed send fails the job."""

@@ -8,6 +8,8 @@ over these tables and over real text folders read with
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 ACCESS_LOG = "access_log_lines"
@@ -29,3 +31,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def from_rows(spark: SparkSession, rows: Iterable, names: Sequence[str], slices: int | None = None) -> DataFrame:
+    """A table from a small local collection of tuples, with named columns.
+
+    Meant for parameters and lookup lists built on the driver; data that
+    grows with the input belongs in files read by ``read_table``.
+    """
+    df = spark.createDataFrame(list(rows)).toDF(*names)
+    return df.repartition(slices) if slices else df

@@ -194,3 +194,38 @@ def test_persist_and_checkpoint(spark):
         shared.unpersist()
     saved = layout.checkpoint_table(base)
     assert sorted(r.v + 2 for r in saved.collect()) == [4, 5, 6, 7]
+
+
+def test_exists_and_last_value_lookups(spark):
+    from quarry.operators import joins as j
+
+    table = spark.createDataFrame([(1, 5, 1), (1, 7, 2)], "key int, value int, seq int")
+    keys = spark.createDataFrame([(1,), (2,)], "key int")
+    flags = {r.key: r.found for r in j.flag_exists(keys, table, ["key"]).collect()}
+    assert flags == {1: True, 2: False}
+    values = {r.key: r.value for r in j.lookup_last(keys, table, ["key"], "value", "seq").collect()}
+    assert values == {1: 7, 2: 0}
+
+
+def test_rows_from_a_local_collection(spark):
+    from quarry.sources.tables import from_rows
+
+    df = from_rows(spark, [(1, "a"), (2, "b")], ["id", "name"], slices=2)
+    assert df.columns == ["id", "name"] and df.rdd.getNumPartitions() == 2
+
+
+def test_read_json_lines_and_documents(spark, scratch_dir):
+    from quarry.sources.json_files import read_json
+
+    # Made-up people for the test.
+    with open(f"{scratch_dir}/people.json", "w", encoding="utf-8") as fh:
+        fh.write('{"name":"Michael","age":12}\n{"name":"Andy","age":13}\n{"name":"Justin","age":8}\n{"name":\n')
+    people = read_json(spark, f"{scratch_dir}/people.json", "name string, age int, _corrupt_record string")
+    rows = people.collect()
+    assert sorted((r.name, r.age) for r in rows if r._corrupt_record is None) == [
+        ("Andy", 13), ("Justin", 8), ("Michael", 12)]
+    assert sum(r._corrupt_record is not None for r in rows) == 1
+    with open(f"{scratch_dir}/doc.json", "w", encoding="utf-8") as fh:
+        fh.write('{\n  "name": "李四",\n  "age": 30\n}\n')
+    doc = read_json(spark, f"{scratch_dir}/doc.json", "name string, age int", multi_line=True).collect()
+    assert [(r.name, r.age) for r in doc] == [("李四", 30)]
