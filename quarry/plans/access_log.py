@@ -189,6 +189,47 @@ def ips_only_first_day(spark: SparkSession, tables_dir: str, d1: str = "10/03/20
     return first.join(second, "client", "left_anti").select("line_id", "client")
 
 
+def status_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed requests with a valid time per hour of day and status
+    class (``2xx`` .. ``5xx``; null when field 8 is not a three-digit code)."""
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    status = field_at("_f", 8)
+    status_class = F.when(status.rlike(r"^[0-9]{3}\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+    hour = log_hour(field_at("_f", 3))
+    return (
+        lines.where(well_formed() & hour.isNotNull())
+        .groupBy(hour.alias("hour"), status_class.alias("status_class"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most requested urls of every day (valid time, at least 7
+    fields), ranked 1..n by requests, ties by url in UTF-16 order.
+
+    Requests are first counted per (day, url) with map-side combining; the
+    per-day ranking then keeps at most ``n`` rows per day in every task
+    before the final ranking, so a day with many urls never sorts them all
+    in one place.
+    """
+    from pyspark.sql import Window
+
+    from quarry.functions.text import utf16_sort_key
+
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    day = log_day(field_at("_f", 3))
+    counts = (
+        lines.where((F.size("_f") >= 7) & day.isNotNull())
+        .groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("day").orderBy(F.col("n").desc(), utf16_sort_key("url"))
+    )
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= n)
+    return ranked.select("day", F.col("rank").cast("int").alias("rank"), "url", "n")
+
+
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 CLEAN_ACCESS_LOG_SQL = f"SELECT line_id, line FROM ({LOG_FIELDS}) WHERE len(f) >= 12"
@@ -231,3 +272,10 @@ WHERE len(f) >= 4 AND starts_with(f[4], '10/03/2025')
   AND NOT EXISTS (SELECT 1 FROM ({LOG_FIELDS}) d2
                   WHERE len(d2.f) >= 4 AND starts_with(d2.f[4], '11/03/2025') AND d2.f[1] = d1.f[1])
 """
+
+STATUS_PER_HOUR_SQL = f"""
+SELECT substr(f[4], 12, 2) AS hour,
+       CASE WHEN regexp_full_match(f[9], '[0-9]{{3}}') THEN substr(f[9], 1, 1) || 'xx' END AS status_class,
+       count(*) AS n
+FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
+"""

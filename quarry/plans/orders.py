@@ -314,6 +314,22 @@ def hash_partition_by_key(spark: SparkSession, tables_dir: str, out: str | None
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select("line_id", "pid", "amount", F.col("bucket").cast("int").alias("bucket"))
 
+ORDER_FILE_DAY = r"order_([0-9]{8})\.txt"  # order files are named order_YYYYMMDD.txt
+
+
+def order_amounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order-file day (from ``order_YYYYMMDD.txt``; null for other names):
+    summed amount, valid order lines and distinct products ordered."""
+    lines = read_table(spark, tables_dir, ORDERS).select("line_id", "file_name", "line")
+    day_text = F.regexp_extract("file_name", ORDER_FILE_DAY, 1)
+    dated = lines.withColumn("day", F.when(day_text != "", F.try_to_date(day_text, "yyyyMMdd")))
+    valid_lines = valid(parse_orders(dated.select("line_id", "line", "day")))
+    return valid_lines.groupBy("day").agg(
+        F.sum("amount").cast("bigint").alias("amount"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("pid").alias("products"),
+    )
+
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 SCALE_ORDER_AMOUNTS_SQL = f"SELECT line_id, pid, CAST(amount AS BIGINT) * 2 AS doubled FROM ({VALID_ORDERS})"

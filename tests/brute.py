@@ -149,6 +149,31 @@ def ips_only_first_day(d, d1="10/03/2025", d2="11/03/2025"):
     ]
 
 
+def status_per_hour(d):
+    c = Counter()
+    for _, f in log_rows(d):
+        if len(f) >= 12 and valid_time(f[3]):
+            s = f[8]
+            c[(f[3][11:13], s[0] + "xx" if re.fullmatch(r"[0-9]{3}", s) else None)] += 1
+    return [(h, s, n) for (h, s), n in c.items()]
+
+
+def top_urls_per_day(d, n=10):
+    c = Counter()
+    for _, f in log_rows(d):
+        t = valid_time(f[3]) if len(f) > 3 else None
+        if t and len(f) >= 7:
+            c[(t.date(), f[6])] += 1
+    per_day = defaultdict(list)
+    for (day, url), k in c.items():
+        per_day[day].append((url, k))
+    out = []
+    for day, urls in per_day.items():
+        best = sorted(urls, key=lambda u: (-u[1], utf16_key(u[0])))[:n]
+        out += [(day, i + 1, u, k) for i, (u, k) in enumerate(best)]
+    return out
+
+
 # --- orders and products ----------------------------------------------------------
 
 
@@ -178,6 +203,21 @@ def catalog(d):
     return {k: v["pname"] for k, v in best.items()}
 
 
+def order_amounts_per_day(d):
+    days = {r["line_id"]: r["file_name"] for r in rows(d, "order_file_lines")}
+    g = defaultdict(lambda: [0, 0, set()])
+    for o in orders(d):
+        m = re.fullmatch(r".*order_([0-9]{8})\.txt.*", days[o["line_id"]], re.S)
+        try:
+            day = datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+        except ValueError:
+            day = None
+        g[day][0] += o["amount"]
+        g[day][1] += 1
+        g[day][2].add(o["pid"])
+    return [(k, v[0], v[1], len(v[2])) for k, v in g.items()]
+
+
 def scale_order_amounts(d):
     return [(o["line_id"], o["pid"], o["amount"] * 2) for o in orders(d)]
 

@@ -37,6 +37,9 @@ JOBS = {
     "distinct_access_lines": (access_log.distinct_access_lines, brute.distinct_access_lines),
     "common_ips_two_days": (access_log.common_ips_two_days, brute.common_ips_two_days),
     "ips_only_first_day": (access_log.ips_only_first_day, brute.ips_only_first_day),
+    "status_per_hour": (access_log.status_per_hour, brute.status_per_hour),
+    "top_urls_per_day": (access_log.top_urls_per_day, brute.top_urls_per_day),
+    "order_amounts_per_day": (orders.order_amounts_per_day, brute.order_amounts_per_day),
     "scale_order_amounts": (orders.scale_order_amounts, brute.scale_order_amounts),
     "filter_odd_amounts": (orders.filter_odd_amounts, brute.filter_odd_amounts),
     "amount_per_product": (orders.amount_per_product, brute.amount_per_product),
