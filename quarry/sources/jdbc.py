@@ -124,10 +124,25 @@ def merge_statement(table: str, staging: str, keys: Sequence[str], values: Seque
     )
 
 
+def mysql_change_statements(table: str, staging: str, keys: Sequence[str], values: Sequence[str],
+                            op: str = "op") -> list[str]:
+    """The same changes for MySQL, which has no ``MERGE``: a delete joined to
+    the staged deletes, then an upsert of the staged inserts and updates."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    cols = ", ".join([*keys, *values])
+    updates = ", ".join(f"{v} = VALUES({v})" for v in values)
+    return [
+        f"DELETE t FROM {table} t JOIN {staging} s ON {on} WHERE s.{op} = 'delete'",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s WHERE s.{op} <> 'delete' "
+        f"ON DUPLICATE KEY UPDATE {updates}",
+    ]
+
+
 def apply_changes(changes: DataFrame, url: str, table: str, keys: Sequence[str], order: str,
                   values: Sequence[str], props: dict[str, str] | None = None, op: str = "op") -> int:
-    """Apply the last change per key to ``table`` in one atomic ``MERGE``;
-    returns the number of affected rows."""
+    """Apply the last change per key to ``table`` in one transaction; returns
+    the number of affected rows.  MySQL URLs use a delete plus an upsert,
+    other databases one standard ``MERGE``."""
     spark = changes.sparkSession
     staging = f"{table}_changes_{uuid.uuid4().hex[:8]}"
     last = latest_changes(changes, keys, order, values, op)
@@ -135,7 +150,11 @@ def apply_changes(changes: DataFrame, url: str, table: str, keys: Sequence[str],
     for k, v in (props or {}).items():
         writer = writer.option(k, v)
     writer.mode("errorifexists").save()
+    if url.startswith("jdbc:mysql:"):
+        statements = mysql_change_statements(table, staging, keys, values, op)
+    else:
+        statements = [merge_statement(table, staging, keys, values, op)]
     try:
-        return execute(spark, url, [merge_statement(table, staging, keys, values, op)], props)[0]
+        return sum(execute(spark, url, statements, props))
     finally:
         execute(spark, url, [f"DROP TABLE {staging}"], props)

@@ -229,3 +229,28 @@ def test_read_json_lines_and_documents(spark, scratch_dir):
         fh.write('{\n  "name": "李四",\n  "age": 30\n}\n')
     doc = read_json(spark, f"{scratch_dir}/doc.json", "name string, age int", multi_line=True).collect()
     assert [(r.name, r.age) for r in doc] == [("李四", 30)]
+
+
+def test_change_statements():
+    from quarry.sources import jdbc
+
+    merge = jdbc.merge_statement("products", "stage", ["pid"], ["pname", "price_cents"])
+    assert merge.startswith("MERGE INTO products t USING stage s ON t.pid = s.pid")
+    assert "WHEN MATCHED AND s.op = 'delete' THEN DELETE" in merge
+    assert "WHEN NOT MATCHED AND s.op <> 'delete' THEN INSERT (pid, pname, price_cents)" in merge
+    mysql = jdbc.mysql_change_statements("products", "stage", ["pid"], ["pname"])
+    assert mysql[0] == "DELETE t FROM products t JOIN stage s ON t.pid = s.pid WHERE s.op = 'delete'"
+    assert mysql[1].endswith("ON DUPLICATE KEY UPDATE pname = VALUES(pname)")
+
+
+def test_latest_changes_per_key(spark):
+    from quarry.sources import jdbc
+
+    changes = spark.createDataFrame(
+        [(1, "insert", "a", "x", 5), (2, "update", "a", "y", None), (3, "delete", "b", None, None),
+         (4, "insert", "b", "z", 7)],
+        "change_seq long, op string, pid string, pname string, price_cents long",
+    )
+    last = {r.pid: (r.op, r.pname, r.price_cents)
+            for r in jdbc.latest_changes(changes, ["pid"], "change_seq", ["pname", "price_cents"]).collect()}
+    assert last == {"a": ("update", "y", None), "b": ("insert", "z", 7)}
