@@ -39,16 +39,23 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
-    """Start ``writer`` and, for a bounded trigger, wait until it has consumed
-    everything available.  The default trigger processes all available input
-    in as many micro-batches as the source's rate limits ask, then stops."""
+def run(writer: DataStreamWriter, trigger: dict | None = None, keep_running: bool = False) -> StreamingQuery:
+    """Start ``writer`` and wait until it has consumed everything available.
+
+    The default trigger processes all available input in as many
+    micro-batches as the source's rate limits ask, then stops.  With a
+    periodic trigger (such as ``{"processingTime": "3 seconds"}``) the query
+    is stopped once it is idle, unless ``keep_running`` asks to leave it
+    running (the caller then owns the returned query).
+    """
     trigger = trigger or {"availableNow": True}
     query = writer.trigger(**trigger).start()
     if "availableNow" in trigger or "once" in trigger:
         query.awaitTermination()
-    else:
-        query.processAllAvailable()
+        return query
+    query.processAllAvailable()
+    if not keep_running:
+        query.stop()
     return query
 
 

@@ -106,6 +106,7 @@ def test_stream_message_values_keeps_one_topic(spark):
     expected = [(m["partition"], m["offset"], m["value"]) for m in brute.messages(source)
                 if m["topic"] == "app-events"]
     assert_same_rows(rows, expected)
+    assert not spark.streams.active
 
 
 def test_text_sink_holds_the_kept_lines(spark, scratch_dir):
