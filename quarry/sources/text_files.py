@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from quarry.functions.text import format_record
 
 
-def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_order: bool = False,
+               line_sep: str | None = "\n") -> DataFrame:
     """One row per line of every file under ``path``: ``file_name, line``.
 
-    With ``with_order``, adds ``seq``: a struct of file path, split start and
-    a per-task increasing id, which sorts lines in file order.
+    Lines end at ``line_sep`` only (default ``\n``), so a carriage return
+    before it stays part of the line; pass ``None`` to also end lines at
+    ``\r`` and ``\r\n``.  With ``with_order``, adds ``seq``: a struct of
+    file path, split start and a per-task increasing id, which sorts lines
+    in file order.
     """
-    df = spark.read.text(path)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    df = reader.text(path)
     cols = [F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")]
     if with_order:
         cols.append(
@@ -45,10 +50,11 @@ def tag_by_file_name(file_name, tags: Sequence[str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def read_tagged(spark: SparkSession, path: str, tags: Sequence[str]) -> DataFrame:
+def read_tagged(spark: SparkSession, path: str, tags: Sequence[str], with_order: bool = False) -> DataFrame:
     """Lines of a folder tagged by the first tag found in their file name."""
-    lines = read_lines(spark, path)
-    return lines.select(tag_by_file_name("file_name", tags).alias("tag"), "file_name", "line")
+    lines = read_lines(spark, path, with_order=with_order)
+    extra = ["seq"] if with_order else []
+    return lines.select(tag_by_file_name("file_name", tags).alias("tag"), "file_name", "line", *extra)
 
 
 def write_lines(df: DataFrame, line: str | Column, path: str, mode: str = "errorifexists") -> None:
