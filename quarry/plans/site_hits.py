@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import utf16_sort_key
-from quarry.operators import sets
+from quarry.operators import layout, sets
 from quarry.operators.parse import parse_hits, rejected, valid, valid_hits
 from quarry.plans._sql import VALID_HITS
 from quarry.session import run_folder
@@ -16,6 +16,7 @@ from quarry.sources.tables import SITE_HITS, read_table
 from quarry.sources.text_files import write_routed
 
 OWN_HOST = "www.own-site.example"
+ROUTES = ("self", "other")
 
 
 def parse_site_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -37,12 +38,20 @@ def routed_site_hits(hits: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
 def site_hits_routed(spark: SparkSession, tables_dir: str, out: str | None = None,
                      own_host: str = OWN_HOST) -> DataFrame:
     """Per-site sums written as ``hits site`` lines into one UTF-8 text
-    folder per route (``routes/route=self`` and ``routes/route=other``)."""
+    folder per route, ``self`` and ``other``.
+
+    The per-site sums (one row per site) are kept in memory while both
+    folders are written, so the log is read once.
+    """
     folder = run_folder(spark, "site_hits_routed", out)
     hits = valid_hits(read_table(spark, tables_dir, SITE_HITS).select("line_id", "line"))
-    routed = routed_site_hits(hits, own_host)
-    write_routed(routed, "route", F.concat_ws(" ", F.col("hits").cast("string"), "site"), f"{folder}/routes")
-    return routed
+    routed = layout.persist_shared(routed_site_hits(hits, own_host))
+    try:
+        line = F.concat_ws(" ", F.col("hits").cast("string"), "site")
+        write_routed(routed, "route", line, folder, routes=ROUTES)
+    finally:
+        routed.unpersist()
+    return routed_site_hits(hits, own_host)
 
 
 def zip_sorted_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

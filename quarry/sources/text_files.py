@@ -76,12 +76,20 @@ def write_delimited(
 
 
 def write_routed(
-    df: DataFrame, route: str, line: str | Column, path: str, mode: str = "errorifexists"
+    df: DataFrame, route: str, line: str | Column, path: str, routes: Sequence[str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
-    """Write lines into one text folder per route value (``<path>/<route>=<value>``).
+    """Write lines into one UTF-8 text folder per route value.
 
-    One job writes every route; each task only opens files for the routes it
-    holds, so nothing collides however many tasks run.
+    With ``routes``, each listed route gets the plain folder ``<path>/<route>``
+    (written from ``df`` once per route, so persist ``df`` when it is costly);
+    without, one job writes ``<path>/<route>=<value>`` folders for whatever
+    values occur.  Either way each task only writes the routes it holds, so
+    nothing collides however many tasks run.
     """
     col = line if isinstance(line, Column) else F.col(line)
-    df.select(F.col(route), col.alias("value")).write.mode(mode).partitionBy(route).text(path)
+    if routes is None:
+        df.select(F.col(route), col.alias("value")).write.mode(mode).partitionBy(route).text(path)
+        return
+    for value in routes:
+        df.where(F.col(route) == value).select(col.alias("value")).write.mode(mode).text(f"{path}/{value}")

@@ -61,7 +61,7 @@ def test_routed_site_hits_folders(spark, scratch_dir):
     site_hits.site_hits_routed(spark, ODD, out=scratch_dir)
     for route in ("self", "other"):
         expected = [f"{h} {s}" for r, s, h in brute.site_hits_routed(ODD) if r == route]
-        assert sorted(read_text_lines(f"{scratch_dir}/routes/route={route}")) == sorted(expected)
+        assert sorted(read_text_lines(f"{scratch_dir}/{route}")) == sorted(expected)
 
 
 def test_quarantine_accounts_for_every_line(spark, scratch_dir):
