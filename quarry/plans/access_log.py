@@ -116,11 +116,13 @@ def requests_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_hits_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per written calendar day and url, over lines with a valid time."""
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = log_day(field_at("_f", 3))
+    day = F.when(F.size("_f") >= 7, log_day(field_at("_f", 3)))
+    # Lines that do not count fall into the null-day groups, dropped after the
+    # aggregation, so the time of each line is parsed once, not twice.
     return (
-        lines.where((F.size("_f") >= 7) & day.isNotNull())
-        .groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
+        lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("day").isNotNull())
     )
 
 
@@ -144,9 +146,9 @@ def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, rsd: float
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
     day = log_day(field_at("_f", 3))
     return (
-        lines.where(day.isNotNull())
-        .groupBy(day.alias("day"))
+        lines.groupBy(day.alias("day"))
         .agg(F.approx_count_distinct(field_at("_f", 0), rsd).cast("double").alias("visitors"))
+        .where(F.col("day").isNotNull())
     )
 
 
@@ -195,11 +197,11 @@ def status_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
     status = field_at("_f", 8)
     status_class = F.when(status.rlike(r"^[0-9]{3}\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
-    hour = log_hour(field_at("_f", 3))
+    hour = F.when(well_formed(), log_hour(field_at("_f", 3)))
     return (
-        lines.where(well_formed() & hour.isNotNull())
-        .groupBy(hour.alias("hour"), status_class.alias("status_class"))
+        lines.groupBy(hour.alias("hour"), status_class.alias("status_class"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("hour").isNotNull())
     )
 
 
@@ -217,11 +219,11 @@ def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     from quarry.functions.text import utf16_sort_key
 
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = log_day(field_at("_f", 3))
+    day = F.when(F.size("_f") >= 7, log_day(field_at("_f", 3)))
     counts = (
-        lines.where((F.size("_f") >= 7) & day.isNotNull())
-        .groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
+        lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("day").isNotNull())
     )
     rank = F.row_number().over(
         Window.partitionBy("day").orderBy(F.col("n").desc(), utf16_sort_key("url"))
