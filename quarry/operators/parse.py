@@ -9,6 +9,8 @@ column expressions, evaluated in one narrow stage next to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,54 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
     return expr
 
 
+_PARSERS = {
+    "string": (lambda raw: raw, None),
+    "int": (parse_int, "is not a 32-bit integer"),
+    "long": (parse_long, "is not a 64-bit integer"),
+}
+
+Field = tuple[str, int, str]  # (name, position, type); negative positions count from the end
+
+
+def parse_records(lines: DataFrame, fields: Sequence[Field], sep: str, min_fields: int,
+                  on_error: str = "quarantine", line: str = "line") -> DataFrame:
+    """Positional records from delimited lines.
+
+    Each line is split on the one-character ``sep`` with Java's rules; a
+    line is valid with at least ``min_fields`` fields and every typed field
+    parsing strictly (``int``: 32-bit, ``long``: 64-bit, optional sign and
+    ASCII digits only).  ``on_error`` decides what happens to other lines:
+
+    * ``"quarantine"``: keep every row and add ``reason`` (null when valid);
+    * ``"drop"``: keep valid rows only;
+    * ``"null"``: keep every row, with nulls where a field does not parse;
+    * ``"fail"``: raise on the first invalid row.
+    """
+    split = lines.withColumn("_f", split_fields(line, sep))
+    values, checks = [], [(F.size("_f") < min_fields, f"fewer than {min_fields} fields")]
+    for name, pos, kind in fields:
+        parse, problem = _PARSERS[kind]
+        value = parse(field_at("_f", pos))
+        values.append(value.alias(name))
+        if problem:
+            checks.append((value.isNull(), f"{name} {problem}"))
+    reason = _reasons(*checks)
+    parsed = split.select(*lines.columns, *values, reason.alias("reason"))
+    if on_error == "quarantine":
+        return parsed
+    if on_error == "drop":
+        return valid(parsed)
+    if on_error == "null":
+        return parsed.drop("reason")
+    if on_error == "fail":
+        # A filter condition is always evaluated; a projected column could be pruned.
+        ok = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("unparsable line: "), F.col("reason")))
+        )
+        return parsed.where(ok).drop("reason")
+    raise ValueError(f"unknown on_error {on_error!r}")
+
+
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Order lines ``order_id<TAB>pid<TAB>amount``.
 
@@ -43,18 +93,8 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     ``123`` are different products.  Adds ``id, pid, amount_text, amount,
     reason``.
     """
-    split = lines.withColumn("_f", split_fields("line", "\t"))
-    return split.select(
-        *[c for c in lines.columns],
-        field_at("_f", 0).alias("id"),
-        field_at("_f", 1).alias("pid"),
-        field_at("_f", 2).alias("amount_text"),
-        parse_int(field_at("_f", 2)).alias("amount"),
-        _reasons(
-            (F.size("_f") < 3, "fewer than 3 fields"),
-            (parse_int(field_at("_f", 2)).isNull(), "amount is not a 32-bit integer"),
-        ).alias("reason"),
-    )
+    fields = [("id", 0, "string"), ("pid", 1, "string"), ("amount_text", 2, "string"), ("amount", 2, "int")]
+    return parse_records(lines, fields, "\t", 3)
 
 
 def valid_orders(lines: DataFrame) -> DataFrame:
@@ -64,13 +104,7 @@ def valid_orders(lines: DataFrame) -> DataFrame:
 
 def parse_products(lines: DataFrame) -> DataFrame:
     """Product catalog lines ``pid<TAB>pname``; valid with two or more fields."""
-    split = lines.withColumn("_f", split_fields("line", "\t"))
-    return split.select(
-        *[c for c in lines.columns],
-        field_at("_f", 0).alias("pid"),
-        field_at("_f", 1).alias("pname"),
-        F.when(F.size("_f") < 2, F.lit("fewer than 2 fields")).alias("reason"),
-    )
+    return parse_records(lines, [("pid", 0, "string"), ("pname", 1, "string")], "\t", 2)
 
 
 def valid_products(lines: DataFrame) -> DataFrame:
@@ -86,20 +120,10 @@ def parse_flow(lines: DataFrame) -> DataFrame:
     Valid with six or more fields and both volumes strict 64-bit integers.
     Adds ``phone, up, down, total, reason``.
     """
-    split = lines.withColumn("_f", split_fields("line", "\t"))
-    up = parse_long(field_at("_f", -3))
-    down = parse_long(field_at("_f", -2))
-    return split.select(
-        *[c for c in lines.columns],
-        field_at("_f", 1).alias("phone"),
-        up.alias("up"),
-        down.alias("down"),
-        F.try_add(up, down).alias("total"),
-        _reasons(
-            (F.size("_f") < 6, "fewer than 6 fields"),
-            (up.isNull(), "upload is not a 64-bit integer"),
-            (down.isNull(), "download is not a 64-bit integer"),
-        ).alias("reason"),
+    fields = [("phone", 1, "string"), ("up", -3, "long"), ("down", -2, "long")]
+    parsed = parse_records(lines, fields, "\t", 6)
+    return parsed.withColumn("total", F.try_add("up", "down")).select(
+        *lines.columns, "phone", "up", "down", "total", "reason"
     )
 
 
@@ -110,17 +134,7 @@ def valid_flow(lines: DataFrame) -> DataFrame:
 
 def parse_hits(lines: DataFrame) -> DataFrame:
     """Site-hit lines ``count url``; valid with two or more fields and a strict 64-bit count."""
-    split = lines.withColumn("_f", split_fields("line", " "))
-    hits = parse_long(field_at("_f", 0))
-    return split.select(
-        *[c for c in lines.columns],
-        hits.alias("hits"),
-        field_at("_f", 1).alias("site"),
-        _reasons(
-            (F.size("_f") < 2, "fewer than 2 fields"),
-            (hits.isNull(), "count is not a 64-bit integer"),
-        ).alias("reason"),
-    )
+    return parse_records(lines, [("hits", 0, "long"), ("site", 1, "string")], " ", 2)
 
 
 def valid_hits(lines: DataFrame) -> DataFrame:

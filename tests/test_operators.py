@@ -254,3 +254,21 @@ def test_latest_changes_per_key(spark):
     last = {r.pid: (r.op, r.pname, r.price_cents)
             for r in jdbc.latest_changes(changes, ["pid"], "change_seq", ["pname", "price_cents"]).collect()}
     assert last == {"a": ("update", "y", None), "b": ("insert", "z", 7)}
+
+
+def test_parse_records_error_policies(spark):
+    import pytest as _pytest
+
+    from quarry.operators.parse import parse_records
+
+    lines = spark.createDataFrame([(1, "a\t5\t"), (2, "b\tx"), (3, "c")], "line_id int, line string")
+    fields = [("name", 0, "string"), ("n", 1, "int")]
+    kept = parse_records(lines, fields, "\t", 2)
+    assert {r.line_id: r.reason for r in kept.collect()} == {
+        1: None, 2: "n is not a 32-bit integer", 3: "fewer than 2 fields"}
+    assert [(r.name, r.n) for r in parse_records(lines, fields, "\t", 2, "drop").collect()] == [("a", 5)]
+    nulls = parse_records(lines, fields, "\t", 2, "null").orderBy("line_id").collect()
+    assert [(r.name, r.n) for r in nulls] == [("a", 5), ("b", None), ("c", None)]
+    with _pytest.raises(Exception, match="unparsable line"):
+        parse_records(lines, fields, "\t", 2, "fail").collect()
+    assert parse_records(lines.where("line_id = 1"), fields, "\t", 2, "fail").count() == 1
