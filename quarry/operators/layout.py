@@ -58,3 +58,17 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_sorted_buckets(df: DataFrame, bucket: str, order: Sequence[Column], path: str,
+                         mode: str = "errorifexists") -> None:
+    """Write one Parquet folder per bucket value (``<path>/<bucket>=<value>``),
+    each sorted by ``order``.
+
+    Rows are range-partitioned on (bucket, order) and sorted within each
+    partition, so a bucket's files, read in name order, are in order, and a
+    large bucket is written by many tasks instead of one.  End ``order`` with
+    a unique column to keep many equal values from landing in one range.
+    """
+    keys = [F.col(bucket), *order]
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(bucket).parquet(path)

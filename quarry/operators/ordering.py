@@ -33,6 +33,19 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
     positions to be deterministic.  Rows stay range-partitioned and sorted,
     so writing the result keeps the order across output files.
     """
+    return _positions(df, order, name, partitions)[0]
+
+
+def positions_and_count(df: DataFrame, order: Sequence[Column | str], name: str = "pos",
+                        partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``with_positions`` plus the row count, summed from the per-partition
+    counts (one small row per partition comes back to the driver)."""
+    positioned, counts = _positions(df, order, name, partitions)
+    return positioned, sum(r["_n"] for r in counts.collect())
+
+
+def _positions(df: DataFrame, order: Sequence[Column | str], name: str,
+               partitions: int | None) -> tuple[DataFrame, DataFrame]:
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,11 +65,12 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    return (
+    positioned = (
         numbered.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_idx") + 1)
         .drop("_rid", "_part", "_idx", "_offset")
     )
+    return positioned, counts
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column | str], rank: str = "rank") -> DataFrame:

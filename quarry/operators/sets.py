@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import with_positions
+from quarry.operators.ordering import positions_and_count
 
 
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -45,12 +45,10 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column | st
     single-task sort; the pairing is an equi-join on ``pos``.  Unequal
     lengths raise, as zipping does.
     """
-    lp = with_positions(left, left_order)
-    rp = with_positions(right, right_order)
-    if check_lengths:
-        nl, nr = lp.count(), rp.count()
-        if nl != nr:
-            raise ValueError(f"cannot zip {nl} rows with {nr} rows")
+    lp, nl = positions_and_count(left, left_order)
+    rp, nr = positions_and_count(right, right_order)
+    if check_lengths and nl != nr:
+        raise ValueError(f"cannot zip {nl} rows with {nr} rows")
     lp = lp.select("pos", *[F.col(c).alias(left_prefix + c) for c in left.columns])
     rp = rp.select("pos", *[F.col(c).alias(right_prefix + c) for c in right.columns])
     return lp.join(rp, "pos")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import field_at, lenient_log_hour, log_day, log_hour, split_fields
 from quarry.plans._common import write_report
-from quarry.plans._sql import LOG_FIELDS, log_time_valid
+from quarry.plans._sql import LOG_FIELDS, log_time_valid, strict_int
 from quarry.session import run_folder
 from quarry.sources.tables import ACCESS_LOG, read_table
 from quarry.sources.text_files import write_lines
@@ -232,6 +232,28 @@ def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "url", "n")
 
 
+def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response bytes and requests per url over well-formed lines.
+
+    The size field (9) counts as 0 when it is ``-``; a line whose size is
+    neither ``-`` nor a strict 64-bit integer adds to ``requests`` but not
+    to ``bytes`` and is counted in ``unreadable``.
+    """
+    from quarry.functions.numbers import parse_long
+
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    size_text = field_at("_f", 9)
+    size = F.when(size_text == "-", F.lit(0).cast("bigint")).otherwise(parse_long(size_text))
+    return (
+        lines.where(well_formed())
+        .groupBy(field_at("_f", 6).alias("url"))
+        .agg(
+            F.coalesce(F.try_sum(size), F.lit(0).cast("bigint")).alias("bytes"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(size.isNull()).alias("unreadable"),
+        )
+    )
+
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 CLEAN_ACCESS_LOG_SQL = f"SELECT line_id, line FROM ({LOG_FIELDS}) WHERE len(f) >= 12"
@@ -281,3 +303,11 @@ SELECT substr(f[4], 12, 2) AS hour,
        count(*) AS n
 FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
 """
+
+BYTES_PER_URL_SQL = f"""
+SELECT f[7] AS url,
+       CAST(coalesce(sum(CASE WHEN f[10] = '-' THEN 0 ELSE {strict_int('f[10]', 'BIGINT')} END), 0) AS BIGINT) AS bytes,
+       count(*) AS requests,
+       count(*) FILTER (WHERE f[10] <> '-' AND {strict_int('f[10]', 'BIGINT')} IS NULL) AS unreadable
+FROM ({LOG_FIELDS}) WHERE len(f) >= 12 GROUP BY 1
+"""

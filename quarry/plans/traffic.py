@@ -35,7 +35,8 @@ def last_per_phone(records: DataFrame) -> DataFrame:
 
 def totals_per_phone(records: DataFrame) -> DataFrame:
     """Summed up and down per phone, and their sum."""
-    sums = records.groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    # A sum beyond the 64-bit range gives null for that phone instead of failing the job.
+    sums = records.groupBy("phone").agg(F.try_sum("up").alias("up"), F.try_sum("down").alias("down"))
     return sums.withColumn("total", F.try_add("up", "down")).select(*REPORT_COLUMNS)
 
 
@@ -83,9 +84,7 @@ def flow_by_prefix_outputs(spark: SparkSession, tables_dir: str, out: str | None
     """
     folder = run_folder(spark, "flow_by_prefix_outputs", out)
     report = with_bucket(last_per_phone(flow_records(spark, tables_dir)))
-    order = [F.col("bucket"), utf16_sort_key("phone")]
-    laid_out = report.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid_out.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    layout.write_sorted_buckets(report, "bucket", [utf16_sort_key("phone")], f"{folder}/buckets")
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(F.col("bucket").cast("int").alias("bucket"), *REPORT_COLUMNS)
 
@@ -95,9 +94,8 @@ def flow_sorted_in_buckets(spark: SparkSession, tables_dir: str, out: str | None
     folder = run_folder(spark, "flow_sorted_in_buckets", out)
     records = with_bucket(flow_records(spark, tables_dir))
     # line_id breaks ties so that many equal totals still spread over several ranges.
-    order = [F.col("bucket"), F.col("total").desc(), F.col("line_id")]
-    laid_out = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid_out.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    order = [F.col("total").desc(), F.col("line_id")]
+    layout.write_sorted_buckets(records, "bucket", order, f"{folder}/buckets")
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(
         F.col("bucket").cast("int").alias("bucket"), "line_id", "phone", "up", "down", "total"

@@ -158,6 +158,20 @@ def status_per_hour(d):
     return [(h, s, n) for (h, s), n in c.items()]
 
 
+def bytes_per_url(d):
+    g = defaultdict(lambda: [0, 0, 0])
+    for _, f in log_rows(d):
+        if len(f) >= 12:
+            size = 0 if f[9] == "-" else strict_int(f[9], INT64)
+            acc = g[f[6]]
+            acc[1] += 1
+            if size is None:
+                acc[2] += 1
+            else:
+                acc[0] += size
+    return [(u, b, r, x) for u, (b, r, x) in g.items()]
+
+
 def top_urls_per_day(d, n=10):
     c = Counter()
     for _, f in log_rows(d):

@@ -39,6 +39,7 @@ JOBS = {
     "ips_only_first_day": (access_log.ips_only_first_day, brute.ips_only_first_day),
     "status_per_hour": (access_log.status_per_hour, brute.status_per_hour),
     "top_urls_per_day": (access_log.top_urls_per_day, brute.top_urls_per_day),
+    "bytes_per_url": (access_log.bytes_per_url, brute.bytes_per_url),
     "order_amounts_per_day": (orders.order_amounts_per_day, brute.order_amounts_per_day),
     "scale_order_amounts": (orders.scale_order_amounts, brute.scale_order_amounts),
     "filter_odd_amounts": (orders.filter_odd_amounts, brute.filter_odd_amounts),

@@ -28,6 +28,7 @@ CASES = {
     "ips_only_first_day": (access_log.ips_only_first_day, access_log.IPS_ONLY_FIRST_DAY_SQL),
     "streaming_hourly_hits": (streaming.streaming_hourly_hits, access_log.HOURLY_HITS_SQL),
     "status_per_hour": (access_log.status_per_hour, access_log.STATUS_PER_HOUR_SQL),
+    "bytes_per_url": (access_log.bytes_per_url, access_log.BYTES_PER_URL_SQL),
     "scale_order_amounts": (orders.scale_order_amounts, orders.SCALE_ORDER_AMOUNTS_SQL),
     "filter_odd_amounts": (orders.filter_odd_amounts, orders.FILTER_ODD_AMOUNTS_SQL),
     "amount_per_product": (orders.amount_per_product, orders.AMOUNT_PER_PRODUCT_SQL),
