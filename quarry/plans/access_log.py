@@ -254,6 +254,46 @@ def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
 
+SESSION_GAP_SECONDS = 30 * 60  # a pause longer than this starts a new visit
+
+
+def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits per client address: well-formed requests with a valid time,
+    ordered by time (then line id), split where the pause since the client's
+    previous request exceeds ``gap_seconds``.  Returns requests, sessions,
+    and the first and last request time (as written, no zone).
+
+    A per-client window would sort each client's requests in one task, and a
+    crawler may send a third of all requests.  Instead every request gets
+    its global position in (client, time, line id) order, from range
+    partitions that split even the busiest client across many tasks; each
+    request meets its predecessor through an equi-join on position, and
+    session starts are summed with map-side partial aggregation.
+    """
+    from quarry.functions import parse_log_time
+    from quarry.operators.ordering import with_positions
+
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line_id", "line"))
+    time = parse_log_time(field_at("_f", 3))
+    requests = lines.where(well_formed()).select(
+        field_at("_f", 0).alias("client"), time.alias("ts"), "line_id"
+    ).where(F.col("ts").isNotNull())
+    ordered = with_positions(requests, [F.col("client"), F.col("ts"), F.col("line_id")])
+    previous = ordered.select(
+        (F.col("pos") + 1).alias("pos"), F.col("client").alias("_prev_client"), F.col("ts").alias("_prev_ts")
+    )
+    paired = ordered.join(previous, "pos", "left")
+    pause = F.unix_timestamp("ts") - F.unix_timestamp("_prev_ts")
+    starts = (
+        F.col("_prev_client").isNull() | (F.col("_prev_client") != F.col("client")) | (pause > gap_seconds)
+    )
+    return paired.groupBy("client").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(starts).alias("sessions"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+    )
+
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 CLEAN_ACCESS_LOG_SQL = f"SELECT line_id, line FROM ({LOG_FIELDS}) WHERE len(f) >= 12"
@@ -311,3 +351,14 @@ SELECT f[7] AS url,
        count(*) FILTER (WHERE f[10] <> '-' AND {strict_int('f[10]', 'BIGINT')} IS NULL) AS unreadable
 FROM ({LOG_FIELDS}) WHERE len(f) >= 12 GROUP BY 1
 """
+
+SESSIONS_PER_CLIENT_SQL = f"""
+SELECT client, count(*) AS requests,
+       count(*) FILTER (WHERE prev_ts IS NULL OR epoch(ts) - epoch(prev_ts) > 1800) AS sessions,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM (
+  SELECT client, ts, lag(ts) OVER (PARTITION BY client ORDER BY ts, line_id) AS prev_ts
+  FROM (SELECT f[1] AS client, strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts, line_id
+        FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')})
+) GROUP BY client
+"""

@@ -172,6 +172,21 @@ def bytes_per_url(d):
     return [(u, b, r, x) for u, (b, r, x) in g.items()]
 
 
+def sessions_per_client(d, gap=1800):
+    per = defaultdict(list)
+    for r, f in log_rows(d):
+        if len(f) >= 12:
+            t = valid_time(f[3])
+            if t:
+                per[f[0]].append((t, r["line_id"]))
+    out = []
+    for client, reqs in per.items():
+        reqs.sort()
+        sessions = 1 + sum(1 for a, b in zip(reqs, reqs[1:]) if (b[0] - a[0]).total_seconds() > gap)
+        out.append((client, len(reqs), sessions, reqs[0][0], reqs[-1][0]))
+    return out
+
+
 def top_urls_per_day(d, n=10):
     c = Counter()
     for _, f in log_rows(d):
