@@ -51,4 +51,5 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column | st
         raise ValueError(f"cannot zip {nl} rows with {nr} rows")
     lp = lp.select("pos", *[F.col(c).alias(left_prefix + c) for c in left.columns])
     rp = rp.select("pos", *[F.col(c).alias(right_prefix + c) for c in right.columns])
-    return lp.join(rp, "pos")
+    # Both sides grow with the data, so they meet in a merge join, never a broadcast.
+    return lp.join(rp.hint("merge"), "pos")

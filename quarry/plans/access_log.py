@@ -282,7 +282,8 @@ def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int =
     previous = ordered.select(
         (F.col("pos") + 1).alias("pos"), F.col("client").alias("_prev_client"), F.col("ts").alias("_prev_ts")
     )
-    paired = ordered.join(previous, "pos", "left")
+    # Both sides grow with the log, so they meet in a merge join, never a broadcast.
+    paired = ordered.join(previous.hint("merge"), "pos", "left")
     pause = F.unix_timestamp("ts") - F.unix_timestamp("_prev_ts")
     starts = (
         F.col("_prev_client").isNull() | (F.col("_prev_client") != F.col("client")) | (pause > gap_seconds)
