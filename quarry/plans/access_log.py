@@ -1,20 +1,31 @@
 """Access-log jobs: cleaning, url extraction, day filters, hits per hour,
-per client, per day and url, distinct visitors and repeated lines.
+per client, per day and url, status classes, response bytes, top urls per
+day, distinct visitors, visits (sessions) per client and repeated lines.
 
 A log line is split on single spaces with Java's rules (see
 ``quarry.functions.split_fields``): field 0 is the client address, 3 the
 time ``dd/MM/yyyy:HH:mm:ss``, 6 the url.  A well-formed line has 12 or more
-fields.  All jobs are one scan plus, for the counting jobs, one shuffle of
-map-side partial counts; the hot crawler address is combined inside every
-task before anything moves.
+fields.  The counting jobs are one scan plus one shuffle of map-side
+partial counts; the hot crawler address is combined inside every task
+before anything moves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import field_at, lenient_log_hour, log_day, log_hour, split_fields
+from quarry.functions import (
+    field_at,
+    lenient_log_hour,
+    log_day,
+    log_hour,
+    parse_log_time,
+    parse_long,
+    split_fields,
+    utf16_sort_key,
+)
+from quarry.operators.ordering import with_positions
 from quarry.plans._common import write_report
 from quarry.plans._sql import LOG_FIELDS, log_time_valid, strict_int
 from quarry.session import run_folder
@@ -51,8 +62,6 @@ def clean_access_log(spark: SparkSession, tables_dir: str, out: str | None = Non
     Map-only: no shuffle.  The counts ride along the write as observed
     metrics instead of a second pass.
     """
-    from pyspark.sql import Observation
-
     folder = run_folder(spark, "clean_access_log", out)
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line_id", "file_name", "line"))
     seen = Observation("clean_access_log")
@@ -214,10 +223,6 @@ def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     before the final ranking, so a day with many urls never sorts them all
     in one place.
     """
-    from pyspark.sql import Window
-
-    from quarry.functions.text import utf16_sort_key
-
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
     day = F.when(F.size("_f") >= 7, log_day(field_at("_f", 3)))
     counts = (
@@ -239,8 +244,6 @@ def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     neither ``-`` nor a strict 64-bit integer adds to ``requests`` but not
     to ``bytes`` and is counted in ``unreadable``.
     """
-    from quarry.functions.numbers import parse_long
-
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
     size_text = field_at("_f", 9)
     size = F.when(size_text == "-", F.lit(0).cast("bigint")).otherwise(parse_long(size_text))
@@ -270,9 +273,6 @@ def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int =
     request meets its predecessor through an equi-join on position, and
     session starts are summed with map-side partial aggregation.
     """
-    from quarry.functions import parse_log_time
-    from quarry.operators.ordering import with_positions
-
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line_id", "line"))
     time = parse_log_time(field_at("_f", 3))
     requests = lines.where(well_formed()).select(

@@ -8,7 +8,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
