@@ -1,8 +1,9 @@
 """Access-log time parsing.
 
 A valid time is exactly ``dd/MM/yyyy:HH:mm:ss`` naming a real date and time.
-The shape is checked with a pattern and the value with Spark's strict
-parser, so day 32, unpadded fields, ISO forms and trailing text give null.
+The shape is checked with a pattern and the value by building the
+timestamp from its fields, so day 32, unpadded fields, ISO forms and
+trailing text give null.
 The hour and the day are taken from the text as written, so the session
 time zone never shifts them.
 """
@@ -20,9 +21,22 @@ _LENIENT_SHAPE = r"^([0-9]{1,9})/([0-9]{1,9})/([0-9]{1,9}):([0-9]{1,9}):([0-9]{1
 
 
 def parse_log_time(s) -> Column:
-    """Timestamp of a strict log time text, or null."""
+    """Wall-clock timestamp (``timestamp_ntz``, as written, no zone) of a
+    strict log time text, or null.
+
+    The shape check guarantees the six digit groups; the timestamp is built
+    from them without any time zone, so no session zone (or daylight-saving
+    gap) can shift it, and a date or time that does not exist gives null.
+    Seconds are checked separately because 60 would roll over.
+    """
     c = as_col(s)
-    return F.when(c.rlike(LOG_TIME_SHAPE), F.try_to_timestamp(c, F.lit(LOG_TIME_FORMAT)))
+
+    def part(pos: int, width: int) -> Column:
+        return F.substring(c, pos, width).try_cast("int")
+
+    second = part(18, 2)
+    built = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), second)
+    return F.when(c.rlike(LOG_TIME_SHAPE) & (second <= 59), built)
 
 
 def log_hour(s) -> Column:

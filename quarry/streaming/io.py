@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from quarry.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
+FILES_PER_TRIGGER = 1000  # bounds a micro-batch when a large backlog of files is waiting
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -27,13 +28,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 
     A table stored as a folder streams every file added to that folder; a
     table stored as a single file streams just that file.  The schema is
-    taken from the table once, as file streams need it up front.
+    taken from the table once, as file streams need it up front.  Each
+    micro-batch takes at most ``max_files_per_trigger`` new files (default
+    ``FILES_PER_TRIGGER``).
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = max_files_per_trigger or FILES_PER_TRIGGER
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files))
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
