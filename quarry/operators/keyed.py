@@ -58,6 +58,21 @@ def group_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str = "val
     return df.groupBy(*keys).agg(_keep_nulls_list(F.col(value)).alias(out))
 
 
+def group_by_key_chunked(df: DataFrame, keys: Sequence[str], value: str, chunks: int,
+                         salt_by: Sequence[str] | None = None, out: str = "values") -> DataFrame:
+    """``group_by_key`` with each key's values spread over up to ``chunks``
+    rows (``keys, chunk, values``), so no single row or task holds a hot
+    key's whole group.
+
+    A row's chunk is a hash of ``salt_by`` (default: every column), so the
+    split is deterministic and the concatenation of a key's chunks is its
+    full group.
+    """
+    salt_cols = [F.col(c) for c in (salt_by or df.columns)]
+    salted = df.withColumn("chunk", F.pmod(F.xxhash64(*salt_cols), F.lit(chunks)).cast("int"))
+    return salted.groupBy(*keys, "chunk").agg(_keep_nulls_list(F.col(value)).alias(out))
+
+
 def group_by_expr(df: DataFrame, key: Column, value: Column, key_name: str = "key",
                   out: str = "items", distinct: bool = False) -> DataFrame:
     """Whole elements grouped by a computed key, each group sorted (``groupBy``)."""

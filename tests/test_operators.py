@@ -272,3 +272,13 @@ def test_parse_records_error_policies(spark):
     with _pytest.raises(Exception, match="unparsable line"):
         parse_records(lines, fields, "\t", 2, "fail").collect()
     assert parse_records(lines.where("line_id = 1"), fields, "\t", 2, "fail").count() == 1
+
+
+def test_chunked_groups_cover_the_whole_group(spark):
+    hot = [("hot", i) for i in range(1000)] + [("cold", 1), ("cold", 1)]
+    df = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(hot)], "k string, v int, id int")
+    rows = keyed.group_by_key_chunked(df, ["k"], "v", chunks=8, salt_by=["id"]).collect()
+    hot_rows = [r for r in rows if r.k == "hot"]
+    assert len(hot_rows) == 8 and max(len(r["values"]) for r in hot_rows) < 250
+    assert sorted(v for r in hot_rows for v in r["values"]) == list(range(1000))
+    assert sorted(v for r in rows if r.k == "cold" for v in r["values"]) == [1, 1]
