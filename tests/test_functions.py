@@ -114,3 +114,26 @@ def test_format_record_writes_null(spark):
     df = spark.createDataFrame([("1", None, 2)], "a string, b string, c int")
     assert df.select(format_record(["a", "b", "c"])).first()[0] == "1\tnull\t2"
     assert df.select(F.concat_ws("\t", "a", "b", "c")).first()[0] == "1\t2"
+
+
+def _jdk_split(spark, s, pattern):
+    # Pattern.split is String.split's regex path; a Java String would come back as a Python str.
+    return list(spark._jvm.java.util.regex.Pattern.compile(pattern).split(s))
+
+
+@pytest.mark.parametrize("pattern,literal", [(" ", " "), ("\t", "\t"), ("\\|", "|"), ("[ \t]+", None), ("a*", None), (",", ",")])
+def test_splits_match_the_jdk(spark, pattern, literal):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.text(alphabet="ab ,|\t\r😀", max_size=8), min_size=20, max_size=40)
+
+    @settings(max_examples=3, deadline=None)
+    @given(texts)
+    def check(values):
+        df = one_column(spark, values)
+        column = split_fields("s", literal) if literal else split_regex("s", pattern)
+        got = [r[0] for r in df.select(column).collect()]
+        assert got == [_jdk_split(spark, v, pattern) for v in values]
+
+    check()
