@@ -70,3 +70,26 @@ def test_membership_view_drops_departed_nodes(spark, scratch_dir):
     write_changes(latest, f"{scratch_dir}/changes", f"{scratch_dir}/ckpt")
     view = latest_view(spark, f"{scratch_dir}/changes", ["node"], ["state", "host"], latest.schema)
     assert [(r.node, r.host) for r in view.where("state = 'up'").collect()] == [("b", "h2")]
+
+
+def test_kafka_paths_go_to_the_kafka_source_and_sink(spark):
+    import pytest
+
+    # No broker or connector here: each call must reach Spark's "kafka" data source and fail there.
+    source = msg.KafkaSource("localhost:9", "t")
+    for call in (
+        lambda: msg.consume_records(spark, source),
+        lambda: msg.stream_records(spark, source),
+        lambda: msg.publish(records(spark, ["a"]).select("topic", "key", "value"), msg.KafkaSink("localhost:9")),
+    ):
+        with pytest.raises(Exception, match="(?i)kafka"):
+            call()
+
+
+def test_sink_choice_follows_the_session(spark):
+    assert msg.resolve_sink(spark, "/x") == msg.FolderSink("/x")
+    spark.conf.set(msg.BOOTSTRAP_CONF, "broker:9092")
+    try:
+        assert msg.resolve_sink(spark, "/x") == msg.KafkaSink("broker:9092")
+    finally:
+        spark.conf.unset(msg.BOOTSTRAP_CONF)
