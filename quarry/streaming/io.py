@@ -96,14 +96,71 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N of the ``<prefix>=N`` folders directly under ``path``."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    numbers = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") and name[len(prefix) + 1:].isdigit():
+            numbers.append(int(name[len(prefix) + 1:]))
+    return sorted(numbers)
+
+
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
 def latest_view(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
                 schema: StructType) -> DataFrame:
     """The current result of a change folder: per key, the values written by
-    the highest batch id.  ``schema`` describes the rows when nothing was written."""
-    if not path_exists(spark, path):
+    the highest batch id.  ``schema`` describes the rows when nothing was written.
+
+    When snapshots exist (see ``snapshot_changes``), the newest one stands in
+    for every batch up to its number, and only later batch folders are read:
+    the filter on the batch id prunes the older folders before any file is opened.
+    """
+    snapshots = _numbered_folders(spark, _snapshots(path), "upto")
+    parts = []
+    if snapshots:
+        upto = snapshots[-1]
+        snap = spark.read.parquet(f"{_snapshots(path)}/upto={upto}")
+        parts.append(snap.select(*keys, *values, F.lit(upto).alias(BATCH_COLUMN)))
+    if path_exists(spark, path):
+        changes = spark.read.parquet(path)
+        if snapshots:
+            changes = changes.where(F.col(BATCH_COLUMN) > snapshots[-1])
+        parts.append(changes.select(*keys, *values, F.col(BATCH_COLUMN).cast("int").alias(BATCH_COLUMN)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    latest = union.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def snapshot_changes(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                     schema: StructType, every: int = 100) -> int | None:
+    """Fold the change folder into a snapshot once ``every`` batches have
+    accumulated since the last one; returns the snapshot's batch number.
+
+    Call it only while no query writes to ``path`` (for example after a
+    bounded run has stopped): then every batch folder is committed and can
+    no longer be replayed.  Nothing is deleted; older folders are simply no
+    longer read.
+    """
+    batches = _numbered_folders(spark, path, BATCH_COLUMN)
+    snapshots = _numbered_folders(spark, _snapshots(path), "upto")
+    last = snapshots[-1] if snapshots else -1
+    newer = [b for b in batches if b > last]
+    if len(newer) < every:
+        return None
+    upto = newer[-1]
+    view = latest_view(spark, path, keys, values, schema)
+    view.write.parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto

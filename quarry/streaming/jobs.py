@@ -39,10 +39,20 @@ from quarry.streaming.io import (
     latest_view,
     path_exists,
     run,
+    snapshot_changes,
     table_stream,
     write_changes,
 )
 
+SNAPSHOT_EVERY = 100  # batches of changes folded into a snapshot after a run
+
+
+def _current(spark: SparkSession, sink: str, keys: list[str], values: list[str], schema: StructType) -> DataFrame:
+    """The aggregate's current rows, folding old change batches into a
+    snapshot first when enough have accumulated."""
+    snapshot_changes(spark, sink, keys, values, schema, every=SNAPSHOT_EVERY)
+    return latest_view(spark, sink, keys, values, schema)
+
 
 def _folders(spark: SparkSession, job: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = run_folder(spark, job) if out is None or checkpoint is None else None
@@ -80,7 +90,7 @@ def streaming_hourly_hits(spark: SparkSession, tables_dir: str, out: str | None
     counts = stream.groupBy(log_hour(field_at("_f", 3)).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     write_changes(counts, sink, ckpt, trigger)
     schema = StructType([StructField("hour", StringType()), StructField("n", LongType())])
-    return latest_view(spark, sink, ["hour"], ["n"], schema)
+    return _current(spark, sink, ["hour"], ["n"], schema)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -92,7 +102,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, out: str | None =
     counts = tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     write_changes(counts, sink, ckpt, trigger)
     schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
-    return latest_view(spark, sink, ["word"], ["n"], schema)
+    return _current(spark, sink, ["word"], ["n"], schema)
 
 
 def streaming_site_hits(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -104,7 +114,7 @@ def streaming_site_hits(spark: SparkSession, tables_dir: str, out: str | None =
     sums = valid_hits(stream).groupBy("site").agg(F.sum("hits").alias("hits"))
     write_changes(sums, sink, ckpt, trigger)
     schema = StructType([StructField("site", StringType()), StructField("hits", LongType())])
-    view = latest_view(spark, sink, ["site"], ["hits"], schema)
+    view = _current(spark, sink, ["site"], ["hits"], schema)
     route = F.when(F.col("site").contains(own_host), F.lit("self")).otherwise(F.lit("other"))
     return view.select(route.alias("route"), "site", "hits")
 
@@ -120,7 +130,7 @@ def streaming_flow_totals(spark: SparkSession, tables_dir: str, out: str | None
     schema = StructType(
         [StructField("phone", StringType()), StructField("up", LongType()), StructField("down", LongType())]
     )
-    view = latest_view(spark, sink, ["phone"], ["up", "down"], schema)
+    view = _current(spark, sink, ["phone"], ["up", "down"], schema)
     return view.withColumn("total", F.try_add("up", "down"))
 
 
@@ -147,7 +157,7 @@ def live_members(spark: SparkSession, tables_dir: str, out: str | None = None,
             StructField("host", StringType()), StructField("event_seq", LongType()),
         ]
     )
-    view = latest_view(spark, sink, ["node"], ["state", "host", "event_seq"], schema)
+    view = _current(spark, sink, ["node"], ["state", "host", "event_seq"], schema)
     return view.where(F.col("state") == "up").select("node", "host")
 
 

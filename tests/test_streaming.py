@@ -115,3 +115,16 @@ def test_text_sink_holds_the_kept_lines(spark, scratch_dir):
     jobs.streaming_clean_access_log(spark, source, out=sink, checkpoint=f"{scratch_dir}/ckpt").collect()
     text = spark.read.option("lineSep", "\n").text(f"{sink}/text").select("value").collect()
     assert_same_rows(text, [(line,) for _, line in brute.clean_access_log(source)])
+
+
+def test_snapshots_fold_old_batches_without_changing_results(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    source = tables("odd")
+    result = staged_run(jobs.streaming_word_count, source, "word_lines", scratch_dir,
+                        parts=6, first=3, max_files_per_trigger=1)
+    assert_same_rows(result.collect(), list(brute.word_counts(source).items()))
+    snapshots = sorted(os.listdir(f"{scratch_dir}/sink_snapshots"))
+    assert len(snapshots) == 2 and all(s.startswith("upto=") for s in snapshots)
+    # The view reads the newest snapshot and only the batch folders after it.
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
