@@ -60,8 +60,23 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def fill_empty_buckets(df: DataFrame, bucket: str, buckets: Sequence, path: str) -> None:
+    """Give every expected bucket its folder under ``path``: a bucket that
+    received no rows gets an empty output with the data's schema, so there
+    is always one output per bucket."""
+    spark = df.sparkSession
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    data = df.drop(bucket)
+    for value in buckets:
+        folder = f"{path}/{bucket}={value}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
+            spark.createDataFrame([], data.schema).write.parquet(folder)
+
+
 def write_sorted_buckets(df: DataFrame, bucket: str, order: Sequence[Column], path: str,
-                         mode: str = "errorifexists") -> None:
+                         mode: str = "errorifexists", buckets: Sequence | None = None) -> None:
     """Write one Parquet folder per bucket value (``<path>/<bucket>=<value>``),
     each sorted by ``order``.
 
@@ -69,6 +84,9 @@ def write_sorted_buckets(df: DataFrame, bucket: str, order: Sequence[Column], pa
     partition, so a bucket's files, read in name order, are in order, and a
     large bucket is written by many tasks instead of one.  End ``order`` with
     a unique column to keep many equal values from landing in one range.
+    With ``buckets``, every listed bucket gets an output, empty or not.
     """
     keys = [F.col(bucket), *order]
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(bucket).parquet(path)
+    if buckets is not None:
+        fill_empty_buckets(df, bucket, buckets, path)

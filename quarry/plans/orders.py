@@ -310,7 +310,9 @@ def hash_partition_by_key(spark: SparkSession, tables_dir: str, out: str | None
     """
     folder = run_folder(spark, "hash_partition_by_key", out)
     o = orders(spark, tables_dir).select("line_id", "pid", "amount")
-    o.withColumn("bucket", layout.hash_bucket(["pid"], n)).write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    placed = o.withColumn("bucket", layout.hash_bucket(["pid"], n))
+    placed.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    layout.fill_empty_buckets(placed, "bucket", range(n), f"{folder}/buckets")
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select("line_id", "pid", "amount", F.col("bucket").cast("int").alias("bucket"))
 

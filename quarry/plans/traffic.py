@@ -20,6 +20,7 @@ from quarry.sources.tables import FLOW, read_table
 from quarry.sources.text_files import write_delimited
 
 REPORT_COLUMNS = ("phone", "up", "down", "total")
+BUCKETS = range(5)  # prefix buckets 0..4, one output each
 
 
 def flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def flow_by_prefix_outputs(spark: SparkSession, tables_dir: str, out: str | None
     """
     folder = run_folder(spark, "flow_by_prefix_outputs", out)
     report = with_bucket(last_per_phone(flow_records(spark, tables_dir)))
-    layout.write_sorted_buckets(report, "bucket", [utf16_sort_key("phone")], f"{folder}/buckets")
+    layout.write_sorted_buckets(report, "bucket", [utf16_sort_key("phone")], f"{folder}/buckets", buckets=BUCKETS)
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(F.col("bucket").cast("int").alias("bucket"), *REPORT_COLUMNS)
 
@@ -95,7 +96,7 @@ def flow_sorted_in_buckets(spark: SparkSession, tables_dir: str, out: str | None
     records = with_bucket(flow_records(spark, tables_dir))
     # line_id breaks ties so that many equal totals still spread over several ranges.
     order = [F.col("total").desc(), F.col("line_id")]
-    layout.write_sorted_buckets(records, "bucket", order, f"{folder}/buckets")
+    layout.write_sorted_buckets(records, "bucket", order, f"{folder}/buckets", buckets=BUCKETS)
     saved = spark.read.parquet(f"{folder}/buckets")
     return saved.select(
         F.col("bucket").cast("int").alias("bucket"), "line_id", "phone", "up", "down", "total"

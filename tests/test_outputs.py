@@ -124,3 +124,13 @@ def test_checkpointed_orders_read_only_the_copy(spark, scratch_dir):
     files = saved.inputFiles()
     assert files and all(scratch_dir in f for f in files)
     assert_same_rows(saved.collect(), brute.enrich_orders(ODD))
+
+
+def test_every_bucket_gets_an_output(spark, scratch_dir):
+    traffic.flow_by_prefix_outputs(spark, SMALL, out=f"{scratch_dir}/prefix")
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/prefix/buckets/bucket=*"))
+    assert folders == [f"bucket={i}" for i in range(5)]
+    rows = spark.read.parquet(f"{scratch_dir}/prefix/buckets").count()
+    assert rows == len(brute.flow_last_per_phone(SMALL))
+    orders.hash_partition_by_key(spark, SMALL, out=f"{scratch_dir}/hash")
+    assert len(glob.glob(f"{scratch_dir}/hash/buckets/bucket=*")) == 8
