@@ -30,8 +30,8 @@ def node_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NODE_UPTIME_SQL = """
 SELECT node, arg_max_null(host, event_seq) AS host,
-       min(event_time) FILTER (WHERE state = 'up') AS up_at,
-       min(event_time) FILTER (WHERE state = 'down') AS down_at,
+       timezone('UTC', min(event_time) FILTER (WHERE state = 'up')) AS up_at,
+       timezone('UTC', min(event_time) FILTER (WHERE state = 'down')) AS down_at,
        (epoch_us(min(event_time) FILTER (WHERE state = 'down'))
         - epoch_us(min(event_time) FILTER (WHERE state = 'up'))) / 1000000.0 AS seconds
 FROM node_events GROUP BY node

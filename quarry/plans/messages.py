@@ -139,9 +139,15 @@ def messages_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CONSUME_FROM_EARLIEST_SQL = 'SELECT topic, "partition", "offset", key, value FROM broker_messages'
 
-INGESTED_RECORDS_SQL = 'SELECT topic, "partition", "offset", key, value, "timestamp" FROM broker_messages'
+# Times come back as naive UTC timestamps, as Spark returns them.
+INGESTED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS "timestamp" FROM broker_messages
+"""
 
-DEDUP_MESSAGES_SQL = 'SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM broker_messages'
+DEDUP_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS "timestamp"
+FROM broker_messages
+"""
 
 STAMP_MESSAGES_SQL = """
 SELECT topic, "partition", "offset", key,
@@ -155,7 +161,7 @@ FROM broker_messages
 """
 
 LATEST_VALUE_PER_KEY_SQL = """
-SELECT topic, key, value, "timestamp" FROM (
+SELECT topic, key, value, timezone('UTC', "timestamp") AS "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS rn
   FROM broker_messages WHERE key IS NOT NULL
 ) WHERE rn = 1
