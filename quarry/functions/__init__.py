@@ -19,8 +19,10 @@ from quarry.functions.text import (
 )
 from quarry.functions.timefmt import (
     LOG_TIME_FORMAT,
+    is_log_time,
     lenient_log_hour,
     log_day,
+    log_instant,
     log_hour,
     parse_log_time,
 )
@@ -31,8 +33,10 @@ __all__ = [
     "field_at",
     "format_record",
     "is_integer_text",
+    "is_log_time",
     "lenient_log_hour",
     "log_day",
+    "log_instant",
     "log_hour",
     "matches_text",
     "parse_int",

@@ -1,9 +1,8 @@
 """Access-log time parsing.
 
 A valid time is exactly ``dd/MM/yyyy:HH:mm:ss`` naming a real date and time.
-The shape is checked with a pattern and the value by building the
-timestamp from its fields, so day 32, unpadded fields, ISO forms and
-trailing text give null.
+The shape is checked with a pattern and the value with Spark's strict
+parser, so day 32, unpadded fields, ISO forms and trailing text give null.
 The hour and the day are taken from the text as written, so the session
 time zone never shifts them.
 """
@@ -20,14 +19,26 @@ LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _LENIENT_SHAPE = r"^([0-9]{1,9})/([0-9]{1,9})/([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})"
 
 
+def is_log_time(s) -> Column:
+    """True when ``s`` is a strict log time naming a real date and time.
+
+    The strict parser rejects days, months, hours, minutes and seconds that
+    do not exist; the session time zone cannot change the verdict, because
+    a local time inside a daylight-saving gap is shifted, not rejected.
+    """
+    c = as_col(s)
+    return c.rlike(LOG_TIME_SHAPE) & F.try_to_timestamp(c, F.lit(LOG_TIME_FORMAT)).isNotNull()
+
+
 def parse_log_time(s) -> Column:
     """Wall-clock timestamp (``timestamp_ntz``, as written, no zone) of a
     strict log time text, or null.
 
-    The shape check guarantees the six digit groups; the timestamp is built
-    from them without any time zone, so no session zone (or daylight-saving
-    gap) can shift it, and a date or time that does not exist gives null.
-    Seconds are checked separately because 60 would roll over.
+    Built from the six digit groups without any time zone, so no session
+    zone (or daylight-saving gap) can shift it; a date or time that does not
+    exist gives null, and seconds are checked separately because 60 would
+    roll over.  Costlier than ``is_log_time``; use it where the time value
+    itself is needed.
     """
     c = as_col(s)
 
@@ -39,18 +50,25 @@ def parse_log_time(s) -> Column:
     return F.when(c.rlike(LOG_TIME_SHAPE) & (second <= 59), built)
 
 
+def log_instant(s) -> Column:
+    """The instant of a valid log time read as UTC (the zone field is not
+    used), or null.  Differences between instants are exact whatever the
+    session time zone; use ``parse_log_time`` for the wall-clock value."""
+    c = as_col(s)
+    read_as_utc = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " xx"))
+    return F.when(c.rlike(LOG_TIME_SHAPE), read_as_utc)
+
+
 def log_hour(s) -> Column:
     """Two-digit hour text of a valid log time, or null."""
     c = as_col(s)
-    return F.when(parse_log_time(c).isNotNull(), F.substring(c, 12, 2))
+    return F.when(is_log_time(c), F.substring(c, 12, 2))
 
 
 def log_day(s) -> Column:
     """Calendar date of a valid log time as written, or null."""
     c = as_col(s)
-    return F.when(
-        parse_log_time(c).isNotNull(), F.to_date(F.substring(c, 1, 10), "dd/MM/yyyy")
-    )
+    return F.when(is_log_time(c), F.to_date(F.substring(c, 1, 10), "dd/MM/yyyy"))
 
 
 def lenient_log_hour(s) -> Column:

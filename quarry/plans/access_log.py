@@ -20,6 +20,7 @@ from quarry.functions import (
     lenient_log_hour,
     log_day,
     log_hour,
+    log_instant,
     parse_log_time,
     parse_long,
     split_fields,
@@ -274,9 +275,11 @@ def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int =
     session starts are summed with map-side partial aggregation.
     """
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line_id", "line"))
-    time = parse_log_time(field_at("_f", 3))
     requests = lines.where(well_formed()).select(
-        field_at("_f", 0).alias("client"), time.alias("ts"), "line_id"
+        field_at("_f", 0).alias("client"),
+        log_instant(field_at("_f", 3)).alias("ts"),
+        field_at("_f", 3).alias("time_text"),
+        "line_id",
     ).where(F.col("ts").isNotNull())
     ordered = with_positions(requests, [F.col("client"), F.col("ts"), F.col("line_id")])
     previous = ordered.select(
@@ -288,11 +291,16 @@ def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int =
     starts = (
         F.col("_prev_client").isNull() | (F.col("_prev_client") != F.col("client")) | (pause > gap_seconds)
     )
-    return paired.groupBy("client").agg(
+    per_client = paired.groupBy("client").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(starts).alias("sessions"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
+        F.min_by("time_text", "ts").alias("_first"),
+        F.max_by("time_text", "ts").alias("_last"),
+    )
+    # Wall-clock times are built only for the two texts kept per client.
+    return per_client.select(
+        "client", "requests", "sessions",
+        parse_log_time("_first").alias("first_seen"), parse_log_time("_last").alias("last_seen"),
     )
 
 # --- DuckDB statements of the results (used as test oracles) -----------------

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from quarry.functions import (
     field_at,
     format_record,
+    is_log_time,
     lenient_log_hour,
     log_day,
     log_hour,
     parse_int,
+    parse_log_time,
     parse_long,
     prefix_bucket,
     split_fields,
@@ -90,11 +92,13 @@ def test_sql_functions(spark):
 def test_log_times(spark):
     values = ["17/05/2015:10:05:03", "32/03/2025:00:00:00", "1/03/2025:00:00:00", "29/02/2024:23:59:59",
               "29/02/2025:23:59:59", "01/03/2025:24:00:00", "2025-03-01T00:00:00", "-", "01/03/2025:00:00:00x", None]
-    got = one_column(spark, values).select(log_hour("s"), log_day("s")).collect()
+    got = one_column(spark, values).select(log_hour("s"), log_day("s"), parse_log_time("s"), is_log_time("s")).collect()
     for v, r in zip(values, got):
         t = brute.valid_time(v)
         assert r[0] == (v[11:13] if t else None)
         assert r[1] == (t.date() if t else None)
+        assert r[2] == t
+        assert bool(r[3]) == (t is not None)
 
 
 def test_lenient_hours_roll_over(spark):
