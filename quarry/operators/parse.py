@@ -153,7 +153,7 @@ def json_object(body) -> Column:
     """The body parsed as a variant when it is exactly one JSON object, else null."""
     b = body if isinstance(body, Column) else F.col(body)
     v = F.try_parse_json(b)
-    stripped = F.trim(b)
+    stripped = F.trim(b, F.lit(" \t\r\n"))  # the four white-space characters JSON allows
     is_object = (
         stripped.startswith("{")
         & stripped.endswith("}")

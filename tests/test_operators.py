@@ -282,3 +282,20 @@ def test_chunked_groups_cover_the_whole_group(spark):
     assert len(hot_rows) == 8 and max(len(r["values"]) for r in hot_rows) < 250
     assert sorted(v for r in hot_rows for v in r["values"]) == list(range(1000))
     assert sorted(v for r in rows if r.k == "cold" for v in r["values"]) == [1, 1]
+
+
+def test_json_records_and_members(spark):
+    from quarry.operators.parse import parse_people
+
+    bodies = [  # made-up people for the test
+        '{"name":" Ann ","age":31}', '\t{"name":"Bo","age":31.0}\n', '{"name":"Cy","age":"42"}',
+        '{"name":"Di","age":31.5}', '{"name":5,"age":true}', '{"name":"Ed"', "[1,2]", "", "null",
+        '{"name":"Fa","age":99999999999}', '{"name":"Gu","age":" 7"}',
+    ]
+    df = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
+    got = {r.line_id: (r.name, r.age, r.reason is None) for r in parse_people(df).collect()}
+    assert got == {
+        0: (" Ann ", 31, True), 1: ("Bo", 31, True), 2: ("Cy", 42, True), 3: ("Di", None, True),
+        4: (None, None, True), 5: (None, None, False), 6: (None, None, False), 7: (None, None, False),
+        8: (None, None, False), 9: ("Fa", None, True), 10: ("Gu", None, True),
+    }
