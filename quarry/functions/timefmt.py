@@ -23,7 +23,7 @@ def is_log_time(s) -> Column:
     """True when ``s`` is a strict log time naming a real date and time.
 
     The strict parser rejects days, months, hours, minutes and seconds that
-    do not exist; the session time zone cannot change the verdict, because
+    do not exist; the session time zone cannot change the outcome, because
     a local time inside a daylight-saving gap is shifted, not rejected.
     """
     c = as_col(s)

@@ -39,7 +39,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 def positions_and_count(df: DataFrame, order: Sequence[Column | str], name: str = "pos",
                         partitions: int | None = None) -> tuple[DataFrame, int]:
     """``with_positions`` plus the row count, summed from the per-partition
-    counts (one small row per partition comes back to the driver)."""
+    counts (one small row per partition comes back to Spark's driver)."""
     positioned, counts = _positions(df, order, name, partitions)
     return positioned, sum(r["_n"] for r in counts.collect())
 

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def from_rows(spark: SparkSession, rows: Iterable, names: Sequence[str], slices: int | None = None) -> DataFrame:
     """A table from a small local collection of tuples, with named columns.
 
-    Meant for parameters and lookup lists built on the driver; data that
+    Meant for parameters and lookup lists built on Spark's driver; data that
     grows with the input belongs in files read by ``read_table``.
     """
     df = spark.createDataFrame(list(rows)).toDF(*names)
