@@ -258,6 +258,20 @@ def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
 
+def status_per_url_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors (status 4xx or 5xx) and the error share per written
+    day and url, over well-formed lines with a valid time: a page that
+    starts failing after a release stands out on its day."""
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    day = F.when(well_formed(), log_day(field_at("_f", 3)))
+    error = field_at("_f", 8).rlike(r"^[45][0-9]{2}\z")
+    counts = (
+        lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(error).alias("errors"))
+        .where(F.col("day").isNotNull())
+    )
+    return counts.withColumn("error_rate", F.col("errors") / F.col("requests"))
+
 SESSION_GAP_SECONDS = 30 * 60  # a pause longer than this starts a new visit
 
 
@@ -371,3 +385,10 @@ FROM (
         FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')})
 ) GROUP BY client
 """
+
+STATUS_PER_URL_DAY_SQL = f"""
+SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day, f[7] AS url, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_full_match(f[9], '[45][0-9]{{2}}')) AS errors,
+       count(*) FILTER (WHERE regexp_full_match(f[9], '[45][0-9]{{2}}')) / count(*) AS error_rate
+FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
+"""

@@ -172,6 +172,17 @@ def bytes_per_url(d):
     return [(u, b, r, x) for u, (b, r, x) in g.items()]
 
 
+def status_per_url_day(d):
+    g = defaultdict(lambda: [0, 0])
+    for _, f in log_rows(d):
+        t = valid_time(f[3]) if len(f) >= 12 else None
+        if t:
+            acc = g[(t.date(), f[6])]
+            acc[0] += 1
+            acc[1] += 1 if re.fullmatch(r"[45][0-9]{2}", f[8]) else 0
+    return [(day, url, r, e, e / r) for (day, url), (r, e) in g.items()]
+
+
 def sessions_per_client(d, gap=1800):
     per = defaultdict(list)
     for r, f in log_rows(d):

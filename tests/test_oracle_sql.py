@@ -30,6 +30,7 @@ CASES = {
     "status_per_hour": (access_log.status_per_hour, access_log.STATUS_PER_HOUR_SQL),
     "bytes_per_url": (access_log.bytes_per_url, access_log.BYTES_PER_URL_SQL),
     "sessions_per_client": (access_log.sessions_per_client, access_log.SESSIONS_PER_CLIENT_SQL),
+    "status_per_url_day": (access_log.status_per_url_day, access_log.STATUS_PER_URL_DAY_SQL),
     "scale_order_amounts": (orders.scale_order_amounts, orders.SCALE_ORDER_AMOUNTS_SQL),
     "filter_odd_amounts": (orders.filter_odd_amounts, orders.FILTER_ODD_AMOUNTS_SQL),
     "amount_per_product": (orders.amount_per_product, orders.AMOUNT_PER_PRODUCT_SQL),
