@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 URL_CONF = "quarry.jdbc.url"
@@ -59,6 +59,24 @@ def execute(spark: SparkSession, url: str, statements: Sequence[str],
         conn.close()
 
 
+def table_exists(spark: SparkSession, url: str, table: str, props: dict[str, str] | None = None) -> bool:
+    """Whether ``table`` exists, looked up as written and in upper and lower
+    case (databases fold unquoted names differently)."""
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url, _properties(spark, props))
+    try:
+        meta = conn.getMetaData()
+        for name in dict.fromkeys([table, table.upper(), table.lower()]):
+            found = meta.getTables(None, None, name, None)
+            try:
+                if found.next():
+                    return True
+            finally:
+                found.close()
+        return False
+    finally:
+        conn.close()
+
+
 def read_table(spark: SparkSession, url: str, table: str, props: dict[str, str] | None = None,
                partition_column: str | None = None, lower: int | None = None,
                upper: int | None = None, partitions: int = 8) -> DataFrame:
@@ -79,15 +97,26 @@ def read_table(spark: SparkSession, url: str, table: str, props: dict[str, str]
 
 def write_atomic(df: DataFrame, url: str, table: str, props: dict[str, str] | None = None,
                  batch_size: int = 10_000) -> int:
-    """Replace ``table``'s rows with ``df``'s, visible all at once; returns the row count."""
+    """Replace ``table``'s rows with ``df``'s, visible all at once; returns the
+    row count (of the replacing statement, or of ``df`` for a new table).
+
+    Rows go to a staging table in parallel first.  An existing table then
+    has its rows replaced in one transaction; a missing one is created by
+    renaming the finished staging table, a single statement.
+    """
     spark = df.sparkSession
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", staging).option(
+    written = Observation("staged_rows")
+    staged = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    writer = staged.write.format("jdbc").option("url", url).option("dbtable", staging).option(
         "batchsize", str(batch_size)
     )
     for k, v in (props or {}).items():
         writer = writer.option(k, v)
     writer.mode("errorifexists").save()
+    if not table_exists(spark, url, table, props):
+        execute(spark, url, [f"RENAME TABLE {staging} TO {table}"], props)
+        return int(written.get["rows"])
     try:
         cols = ", ".join(df.columns)
         counts = execute(
