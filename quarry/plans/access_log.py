@@ -272,6 +272,32 @@ def status_per_url_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return counts.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
+def crawler_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written day (well-formed lines with a valid time): requests, the
+    busiest client (ties by address), its requests and its share of the day.
+
+    Requests are counted per (day, client) with map-side combining, so the
+    crawler's lines fold inside every task; the per-day step then sees one
+    row per client and day.
+    """
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    day = F.when(well_formed(), log_day(field_at("_f", 3)))
+    per_client = (
+        lines.groupBy(day.alias("day"), field_at("_f", 0).alias("client"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("day").isNotNull())
+    )
+    # The busiest client: greatest count, then the smallest address.
+    per_day = per_client.groupBy("day").agg(
+        F.sum("n").alias("requests"),
+        F.max("n").alias("top_requests"),
+        F.min_by("client", F.struct((-F.col("n")).alias("neg"), F.col("client"))).alias("top_client"),
+    )
+    return per_day.select(
+        "day", "requests", "top_client", "top_requests",
+        (F.col("top_requests") / F.col("requests")).alias("top_share"),
+    )
+
 SESSION_GAP_SECONDS = 30 * 60  # a pause longer than this starts a new visit
 
 
@@ -392,3 +418,12 @@ SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day, f[7] AS url, co
        count(*) FILTER (WHERE regexp_full_match(f[9], '[45][0-9]{{2}}')) / count(*) AS error_rate
 FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
 """
+
+CRAWLER_SHARE_PER_DAY_SQL = f"""
+SELECT day, sum(n) AS requests, arg_min(client, (-n, client)) AS top_client, max(n) AS top_requests,
+       max(n) / sum(n) AS top_share
+FROM (
+  SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day, f[1] AS client, count(*) AS n
+  FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
+) GROUP BY day
+"""

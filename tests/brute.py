@@ -183,6 +183,20 @@ def status_per_url_day(d):
     return [(day, url, r, e, e / r) for (day, url), (r, e) in g.items()]
 
 
+def crawler_share_per_day(d):
+    g = defaultdict(Counter)
+    for _, f in log_rows(d):
+        t = valid_time(f[3]) if len(f) >= 12 else None
+        if t:
+            g[t.date()][f[0]] += 1
+    out = []
+    for day, clients in g.items():
+        top, n = min(clients.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+        total = sum(clients.values())
+        out.append((day, total, top, n, n / total))
+    return out
+
+
 def sessions_per_client(d, gap=1800):
     per = defaultdict(list)
     for r, f in log_rows(d):
