@@ -68,7 +68,9 @@ def utf16_string_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's length in UTF-16 code units, through the SQL function ``utf16_length``."""
     register_sql_functions(spark)
     view = temp_view(read_table(spark, tables_dir, WORDS), f"word_lines_{uuid.uuid4().hex[:8]}")
-    return spark.sql(f"SELECT line_id, utf16_length(line) AS n FROM {view}")
+    result = spark.sql(f"SELECT line_id, utf16_length(line) AS n FROM {view}")
+    spark.catalog.dropTempView(view)  # the query is already analysed; the name is no longer needed
+    return result
 
 
 def regex_split_rows(spark: SparkSession, tables_dir: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -76,10 +78,12 @@ def regex_split_rows(spark: SparkSession, tables_dir: str, pattern: str = SPLIT_
     the SQL table function ``string_split`` used with ``LATERAL``."""
     register_sql_functions(spark)
     view = temp_view(read_table(spark, tables_dir, WORDS), f"word_lines_{uuid.uuid4().hex[:8]}")
-    return spark.sql(
+    result = spark.sql(
         f"SELECT w.line_id, t.pos, t.word FROM {view} w, LATERAL string_split(w.line, :pattern) t",
         args={"pattern": pattern},
     )
+    spark.catalog.dropTempView(view)  # the query is already analysed; the name is no longer needed
+    return result
 
 
 def compact_files(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 4) -> DataFrame:
