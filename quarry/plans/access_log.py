@@ -298,6 +298,22 @@ def crawler_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("top_requests") / F.col("requests")).alias("top_share"),
     )
 
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)"  # scheme://host of a referring url
+
+
+def referrer_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per written day and referring host (the host part of field
+    10) over well-formed lines with a valid time; ``-`` and referrers that
+    are not urls count under a null host."""
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    day = F.when(well_formed(), log_day(field_at("_f", 3)))
+    host = F.regexp_extract(field_at("_f", 10), REFERRER_HOST, 1)
+    return (
+        lines.groupBy(day.alias("day"), F.when(host != "", host).alias("host"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .where(F.col("day").isNotNull())
+    )
+
 SESSION_GAP_SECONDS = 30 * 60  # a pause longer than this starts a new visit
 
 
@@ -427,3 +443,10 @@ FROM (
   FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
 ) GROUP BY day
 """
+
+REFERRER_HOSTS_PER_DAY_SQL = f"""
+SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day,
+       nullif(regexp_extract(f[11], '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)', 1), '') AS host,
+       count(*) AS requests
+FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
+"""

@@ -183,6 +183,16 @@ def status_per_url_day(d):
     return [(day, url, r, e, e / r) for (day, url), (r, e) in g.items()]
 
 
+def referrer_hosts_per_day(d):
+    c = Counter()
+    for _, f in log_rows(d):
+        t = valid_time(f[3]) if len(f) >= 12 else None
+        if t:
+            m = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", f[10])
+            c[(t.date(), m.group(1) if m else None)] += 1
+    return [(day, host, n) for (day, host), n in c.items()]
+
+
 def crawler_share_per_day(d):
     g = defaultdict(Counter)
     for _, f in log_rows(d):

@@ -43,6 +43,7 @@ JOBS = {
     "sessions_per_client": (access_log.sessions_per_client, brute.sessions_per_client),
     "status_per_url_day": (access_log.status_per_url_day, brute.status_per_url_day),
     "crawler_share_per_day": (access_log.crawler_share_per_day, brute.crawler_share_per_day),
+    "referrer_hosts_per_day": (access_log.referrer_hosts_per_day, brute.referrer_hosts_per_day),
     "order_amounts_per_day": (orders.order_amounts_per_day, brute.order_amounts_per_day),
     "scale_order_amounts": (orders.scale_order_amounts, brute.scale_order_amounts),
     "filter_odd_amounts": (orders.filter_odd_amounts, brute.filter_odd_amounts),

@@ -32,6 +32,7 @@ CASES = {
     "sessions_per_client": (access_log.sessions_per_client, access_log.SESSIONS_PER_CLIENT_SQL),
     "status_per_url_day": (access_log.status_per_url_day, access_log.STATUS_PER_URL_DAY_SQL),
     "crawler_share_per_day": (access_log.crawler_share_per_day, access_log.CRAWLER_SHARE_PER_DAY_SQL),
+    "referrer_hosts_per_day": (access_log.referrer_hosts_per_day, access_log.REFERRER_HOSTS_PER_DAY_SQL),
     "scale_order_amounts": (orders.scale_order_amounts, orders.SCALE_ORDER_AMOUNTS_SQL),
     "filter_odd_amounts": (orders.filter_odd_amounts, orders.FILTER_ODD_AMOUNTS_SQL),
     "amount_per_product": (orders.amount_per_product, orders.AMOUNT_PER_PRODUCT_SQL),
