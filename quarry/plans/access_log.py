@@ -1,6 +1,7 @@
 """Access-log jobs: cleaning, url extraction, day filters, hits per hour,
-per client, per day and url, status classes, response bytes, top urls per
-day, distinct visitors, visits (sessions) per client and repeated lines.
+per client, per day and url, status classes and error shares, response
+bytes, top urls per day, referring hosts, the busiest client's share,
+distinct visitors, visits (sessions) per client and repeated lines.
 
 A log line is split on single spaces with Java's rules (see
 ``quarry.functions.split_fields``): field 0 is the client address, 3 the
