@@ -5,20 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import quarry
 from quarry.operators.layout import save_table
 from quarry.session import run_folder
 
-# Functions that run in Python on executors carry this package's code with
-# them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(quarry)
-
 #: A word is a run of characters other than space and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 NOT_WORD = r"[\x20\x09-\x0D]+"

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored
 
-#: Buckets of up to this many items have all their pairs checked at once.
-SMALL_BUCKET = 12
-HUBS = 8
+#: Buckets of up to this many nodes have all pairs across components met at once.
+ALL_PAIRS = 2000
+#: Hubs of a larger bucket in the first round; four times as many in each later one.
+HUBS = 64
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -48,41 +49,54 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def connect_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """``components`` of the links that ``verify`` accepts between items sharing a bucket.
+def connect_buckets(members: DataFrame, items: DataFrame, may_link: Callable[[Column, Column], Column],
+                    verify: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """``components`` of the linked pairs among nodes that share a bucket.
 
-    ``members`` has distinct (bucket, node); ``verify`` gets distinct pairs
-    (a, b) and returns those that are linked.  None when nothing is linked.
+    ``members`` has distinct (bucket, node), ``items`` an ``item`` for each
+    node.  ``may_link`` is a cheap condition on two items that every linked
+    pair meets; ``verify`` gets the distinct pairs (a, b) that meet it and
+    returns those that are linked.  None when nothing is linked.
 
-    Only pairs that may join two components matter.  In a small bucket all
-    pairs are checked.  In a large one a few hubs are checked against every
-    member and then leave; members found to be in one component need no
-    further check.  So a bucket of near copies costs a few pairs per member,
-    and no pair across components goes unchecked.
+    Only pairs that may join two components matter.  First one node of each
+    bucket meets all others, which brings groups of near copies together.
+    Then all pairs across the components left in a bucket meet; in a bucket
+    of over ``ALL_PAIRS`` nodes, a growing number of hubs at a time meets all
+    others and leaves.  No pair across components goes unchecked.
     """
-    links, labels, hubs_per_bucket = None, None, 1
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(verify(stored(pairs.select("a", "b").distinct(), "near-pairs")).select("a", "b"), "verified-links")
+
+    def with_items(pairs: DataFrame) -> DataFrame:
+        left, right = (items.select(F.col("node").alias(x), F.col("item").alias(f"{x}_item")) for x in "ab")
+        return pairs.join(left, "a").join(right, "b").where(may_link(F.col("a_item"), F.col("b_item")))
+
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).where("n > 1")
+    members = stored(members.join(sizes, "bucket").where("node <> hub"), "bucket-members")
+    links = linked(with_items(members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()))
+    members, labels, hubs_per_bucket = members.select("bucket", "node"), None, HUBS
     while True:
-        if labels is None:
-            labelled = members.withColumn("component", F.col("node"))
+        if not links.isEmpty():
+            labels = stored(components(links), "components")
+            members = members.select("bucket", "node").join(labels, "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
         else:
-            labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_buckets = labelled.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low <> high").select("bucket", "n")
-        rows = stored(labelled.join(open_buckets, "bucket"), "bucket-members")
+            members = members.select("bucket", "node", F.col("node").alias("component"))
+        unsettled = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                                  F.max("component").alias("high")).where("low <> high")
+        rows = stored(members.join(unsettled.select("bucket", "n"), "bucket").join(items, "node"), "bucket-members")
         if rows.isEmpty():
             return labels
-        few, many = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
-        other = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        pairs = few.join(other, "bucket").where("node < b AND component <> other").select(F.col("node").alias("a"), "b")
+        few, many = rows.where(F.col("n") <= ALL_PAIRS), rows.where(F.col("n") > ALL_PAIRS)
+
+        def across(left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
+            other = right.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"), F.col("item").alias("b_item"))
+            apart = once & (F.col("component") != F.col("other")) & may_link(F.col("item"), F.col("b_item"))
+            return left.join(other, "bucket").where(apart).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+
         hubs = stored(many.groupBy("bucket", F.pmod(F.xxhash64("component"), F.lit(hubs_per_bucket)).alias("part")).agg(
-            F.min(F.struct("node", "component")).alias("hub")).select(
-                "bucket", F.col("hub.node").alias("a"), F.col("hub.component").alias("other")), "bucket-hubs")
-        spokes = many.join(hubs, "bucket").where("component <> other").select(F.least("a", "node").alias("a"),
-                                                                            F.greatest("a", "node").alias("b"))
-        found = stored(verify(pairs.unionByName(spokes).distinct()).select("a", "b"), "verified-links")
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = stored(components(links), "components")
-        members = many.select("bucket", "node").join(hubs.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-        hubs_per_bucket = HUBS
+            F.min(F.struct("node", "component", "item")).alias("hub")).select("bucket", "hub.*"), "bucket-hubs")
+        found = linked(across(few, few, F.col("node") < F.col("b")).unionByName(across(many, hubs, F.lit(True))))
+        links = links.unionByName(found)
+        members = many.join(hubs.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        hubs_per_bucket *= 4

@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import per_batch, stored
@@ -101,25 +101,28 @@ def rare_shingles_and_points(sets: DataFrame, similarity: float) -> DataFrame:
     return per_batch(columns, 2000, "node long, n long, point array<int>, rare array<int>", make)
 
 
-def verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union.
+def may_be_similar(percent: int):
+    """Whether the points of two documents allow ``percent`` of their union to be shared.
 
-    The bound on the points comes first: with sizes n and m, the sets must
-    share ``percent * (n + m) / (100 + percent)`` shingles.
+    With sizes n and m, the sets must share percent * (n + m) / (100 + percent).
     """
-    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
-        return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    def condition(a: Column, b: Column) -> Column:
+        most = sum((F.least(a["point"][i], b["point"][i]).cast("long") for i in range(GROUPS)), F.lit(0))
+        sizes = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
+        return sizes & ((100 + percent) * most >= percent * (a["n"] + b["n"]))
 
-    near = pairs.join(side(points, "a", "n", "point"), "a").join(side(points, "b", "n", "point"), "b")
-    most = F.aggregate(F.zip_with("a_point", "b_point", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
-    near = stored(near.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "bounded-pairs")
-    wanted = stored(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "bounded-nodes")
+    return condition
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
     known = stored(sets.join(broadcast_if_small(wanted)[0], "node", "left_semi").groupBy("node").agg(
-        F.first("shingles").alias("shingles")), "bounded-sets")
-    both = near.join(side(known, "a", "shingles"), "a").join(side(known, "b", "shingles"), "b")
+        F.first("shingles").alias("shingles")), "near-sets")
+    left, right = (known.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * union)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -134,8 +137,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = stored(shingle_sets(documents, size), "shingle-sets")
     points = stored(rare_shingles_and_points(sets, percent / 100), "shingle-points")
     members = points.select("node", F.explode("rare").alias("bucket")).distinct()
-    distinct_points = points.groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"))
-    labels = connect_buckets(members, lambda pairs: verified(pairs, distinct_points, sets, percent))
+    items = stored(points.groupBy("node").agg(F.first(F.struct("n", "point")).alias("item")), "document-points")
+    labels = connect_buckets(members, items, may_be_similar(percent), lambda pairs: similar(pairs, sets, percent))
     lowest = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"))
     if labels is not None:
         lowest = lowest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -147,6 +150,24 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, that of the smallest id.
+
+    Documents without words stay.  Among rows that share that id, any one stays.
+    """
+    groups = stored(near_duplicates(documents, size, percent), "document-groups")
+    lost = groups.where((F.col("n_shingles") > 0) & (F.col("component_id") != F.col("doc_id")))
+    lost = stored(lost.select("doc_id").distinct(), "lost-documents")
+    kept = documents.join(broadcast_if_small(lost)[0], "doc_id", "left_anti").select(documents.columns)
+    repeated = groups.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = stored(repeated.where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    side = broadcast_if_small(repeated)[0]
+    return kept.join(side, "doc_id", "left_anti").select(documents.columns).unionByName(
+        kept.join(side, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their 4-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)
