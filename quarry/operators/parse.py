@@ -150,7 +150,11 @@ def _json_member_type(v: Column, member: str) -> Column:
 
 
 def json_object(body) -> Column:
-    """The body parsed as a variant when it is exactly one JSON object, else null."""
+    """The body parsed as a variant when it is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value.  Only a single value is
+    valid both as the element of a list and as the member of an object.
+    """
     b = body if isinstance(body, Column) else F.col(body)
     v = F.try_parse_json(b)
     stripped = F.trim(b, F.lit(" \t\r\n"))  # the four white-space characters JSON allows
@@ -158,6 +162,8 @@ def json_object(body) -> Column:
         stripped.startswith("{")
         & stripped.endswith("}")
         & F.schema_of_variant(v).startswith("OBJECT")
+        & F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"r":'), b, F.lit("}"))).isNotNull()
     )
     return F.when(is_object, v)
 

@@ -239,12 +239,28 @@ def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "url", "n")
 
 
+def slow_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` urls of every day with the largest single response (well-formed
+    lines with a valid time and a size of digits), ties by url in code point order."""
+    lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
+    size = F.when(field_at("_f", 9).rlike(r"^[0-9]+\z"), parse_long(field_at("_f", 9)))
+    largest = (
+        lines.where(well_formed() & size.isNotNull())
+        .groupBy(log_day(field_at("_f", 3)).alias("day"), field_at("_f", 6).alias("url"))
+        .agg(F.max(size).alias("bytes"))
+        .where(F.col("day").isNotNull())
+    )
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("bytes"), "url")).cast("int")
+    return largest.withColumn("rank", rank).where(F.col("rank") <= n).select("day", "rank", "url", "bytes")
+
+
 def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response bytes and requests per url over well-formed lines.
 
     The size field (9) counts as 0 when it is ``-``; a line whose size is
     neither ``-`` nor a strict 64-bit integer adds to ``requests`` but not
-    to ``bytes`` and is counted in ``unreadable``.
+    to ``bytes`` and is counted in ``unreadable``.  Bytes beyond the 64-bit
+    range are null.
     """
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
     size_text = field_at("_f", 9)
@@ -253,7 +269,7 @@ def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines.where(well_formed())
         .groupBy(field_at("_f", 6).alias("url"))
         .agg(
-            F.coalesce(F.try_sum(size), F.lit(0).cast("bigint")).alias("bytes"),
+            F.try_sum(F.coalesce(size, F.lit(0).cast("bigint"))).alias("bytes"),
             F.count(F.lit(1)).alias("requests"),
             F.count_if(size.isNull()).alias("unreadable"),
         )

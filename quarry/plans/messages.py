@@ -18,7 +18,7 @@ from quarry.plans._common import write_report
 from quarry.plans.orders import orders
 from quarry.session import run_folder
 from quarry.sources import messages as msg
-from quarry.sources.tables import MESSAGES, read_table
+from quarry.sources.tables import MESSAGES, SENDS, read_table
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -58,11 +58,20 @@ def delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def broker_ack_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sends the broker acknowledged and sends that failed, as an
-    acknowledgement callback reports them: a send is acknowledged when the
-    broker returned its metadata (topic, partition and offset)."""
-    acked = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
-    return msg.delivery_counts(message_log(spark, tables_dir), acked)
+    """Sends the broker acknowledged and sends that failed.
+
+    An acknowledgement carries the record's offset; each send counts."""
+    return msg.delivery_counts(read_table(spark, tables_dir, SENDS), F.col("offset").isNotNull())
+
+
+def undelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages none of whose sends was acknowledged, with the number of sends
+    and the content of the last one, so that they can be sent again."""
+    content = ["topic", "key", "value", "error"]
+    messages = read_table(spark, tables_dir, SENDS).groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("sends"), F.count("offset").alias("acknowledged"),
+        F.max_by(F.struct(*content), "send_id").alias("last"))
+    return messages.where("acknowledged = 0").select("message_id", "sends", *[f"last.{c}" for c in content])
 
 
 def intercepted_publish(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -178,3 +187,13 @@ FROM broker_messages GROUP BY topic, "partition"
 MESSAGES_PER_KEY_SQL = """
 SELECT topic, key, count(DISTINCT ("partition", "offset")) AS records FROM broker_messages GROUP BY topic, key
 """
+
+BROKER_ACK_COUNTS_SQL = """
+SELECT count("offset") AS success, count(*) - count("offset") AS error FROM send_results
+"""
+
+UNDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS sends, arg_max({'v': topic}, send_id).v AS topic, arg_max({'v': key}, send_id).v AS key,
+       arg_max({'v': value}, send_id).v AS value, arg_max({'v': error}, send_id).v AS error
+FROM send_results GROUP BY message_id HAVING count("offset") = 0
+"""

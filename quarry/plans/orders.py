@@ -183,7 +183,7 @@ def enrich_orders_broadcast(spark: SparkSession, tables_dir: str, out: str | Non
     """Map-side enrichment: orders joined to an in-memory catalog, written as
     ``id<TAB>pname<TAB>amount`` text with ``null`` for an unknown product."""
     folder = run_folder(spark, "enrich_orders_broadcast", out)
-    enriched = enrich_orders(spark, tables_dir, max_broadcast_bytes)
+    enriched = layout.save_table(enrich_orders(spark, tables_dir, max_broadcast_bytes), f"{folder}/rows")
     _write_enriched(enriched, folder)
     return enriched
 
@@ -196,6 +196,7 @@ def enrich_orders_shuffle(spark: SparkSession, tables_dir: str, out: str | None
     order_lines = valid_orders(tagged.where(F.col("tag") == "order").select("line_id", "line"))
     product_lines = valid_products(tagged.where(F.col("tag") == "product").select("line_id", "line"))
     enriched = joins.enrich_shuffle(order_lines, catalog(product_lines), "pid").select(*ENRICHED_COLUMNS)
+    enriched = layout.save_table(enriched, f"{folder}/rows")
     _write_enriched(enriched, folder)
     return enriched
 

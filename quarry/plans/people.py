@@ -25,16 +25,22 @@ PERSON = StructType(
 )
 
 
+def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``parse_people`` of every body; of a repeated member name the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return parse_people(read_table(spark, tables_dir, PEOPLE).select("line_id", "body"))
+
+
 def people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record bodies typed as ``line_id, name, age``."""
-    parsed = parse_people(read_table(spark, tables_dir, PEOPLE).select("line_id", "body"))
+    parsed = person_records(spark, tables_dir)
     return keyed.conform_schema(valid(parsed).select("line_id", "name", "age"), PERSON)
 
 
 def load_people_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed people; lines that are not one JSON object go to a quarantine table."""
     folder = run_folder(spark, "load_people_json", out)
-    parsed = parse_people(read_table(spark, tables_dir, PEOPLE).select("line_id", "body"))
+    parsed = person_records(spark, tables_dir)
     rejected(parsed, PEOPLE, raw="body").write.parquet(f"{folder}/quarantine")
     return keyed.conform_schema(valid(parsed).select("line_id", "name", "age"), PERSON)
 
@@ -42,7 +48,7 @@ def load_people_json(spark: SparkSession, tables_dir: str, out: str | None = Non
 def flatten_person_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag: a string tag is one row at position 0, a list gives
     one row per element (non-strings give a null tag)."""
-    parsed = valid(parse_people(read_table(spark, tables_dir, PEOPLE).select("line_id", "body")))
+    parsed = valid(person_records(spark, tables_dir))
     tags = parsed.select("line_id", F.variant_get("doc", "$.tags", "variant").alias("tags"))
     flat = keyed.flatten_mixed(tags, "tags", out="item", pos="pos")
     tag = F.when(F.schema_of_variant("item") == "STRING", F.variant_get("item", "$", "string"))

@@ -29,8 +29,9 @@ def parse_site_hits(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def routed_site_hits(hits: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
     """Summed hits per site with ``route``: ``self`` when the site contains
-    the own host anywhere (case-sensitive), else ``other``."""
-    sums = hits.groupBy("site").agg(F.sum("hits").alias("hits"))
+    the own host anywhere (case-sensitive), else ``other``.  A sum beyond the
+    64-bit range is null."""
+    sums = hits.groupBy("site").agg(F.try_sum("hits").alias("hits"))
     route = F.when(F.col("site").contains(own_host), F.lit("self")).otherwise(F.lit("other"))
     return sums.select(route.alias("route"), "site", "hits")
 
@@ -40,18 +41,15 @@ def site_hits_routed(spark: SparkSession, tables_dir: str, out: str | None = Non
     """Per-site sums written as ``hits site`` lines into one UTF-8 text
     folder per route, ``self`` and ``other``.
 
-    The per-site sums (one row per site) are kept in memory while both
-    folders are written, so the log is read once.
+    The per-site sums (one row per site) are saved first; both folders are
+    written from the saved copy, which is also returned, so the log is read once.
     """
     folder = run_folder(spark, "site_hits_routed", out)
     hits = valid_hits(read_table(spark, tables_dir, SITE_HITS).select("line_id", "line"))
-    routed = layout.persist_shared(routed_site_hits(hits, own_host))
-    try:
-        line = F.concat_ws(" ", F.col("hits").cast("string"), "site")
-        write_routed(routed, "route", line, folder, routes=ROUTES)
-    finally:
-        routed.unpersist()
-    return routed_site_hits(hits, own_host)
+    routed = layout.save_table(routed_site_hits(hits, own_host), f"{folder}/rows")
+    line = F.concat_ws(" ", F.coalesce(F.col("hits").cast("string"), F.lit("null")), "site")
+    write_routed(routed, "route", line, folder, routes=ROUTES)
+    return routed
 
 
 def zip_sorted_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

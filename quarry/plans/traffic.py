@@ -62,7 +62,7 @@ def flow_last_per_phone(spark: SparkSession, tables_dir: str, out: str | None =
     """Per phone, the volumes of its last record (the last record replaces
     earlier ones; nothing is added), written as ``phone<TAB>up<TAB>down<TAB>total``."""
     folder = run_folder(spark, "flow_last_per_phone", out)
-    report = last_per_phone(flow_records(spark, tables_dir))
+    report = layout.save_table(last_per_phone(flow_records(spark, tables_dir)), f"{folder}/rows")
     _write_report(report, f"{folder}/report")
     return report
 
@@ -70,7 +70,7 @@ def flow_last_per_phone(spark: SparkSession, tables_dir: str, out: str | None =
 def flow_totals_per_phone(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per phone, summed volumes over all its records, written as tab-separated text."""
     folder = run_folder(spark, "flow_totals_per_phone", out)
-    report = totals_per_phone(flow_records(spark, tables_dir))
+    report = layout.save_table(totals_per_phone(flow_records(spark, tables_dir)), f"{folder}/rows")
     _write_report(report, f"{folder}/report")
     return report
 
@@ -111,12 +111,15 @@ def top_subscribers_by_traffic(spark: SparkSession, tables_dir: str, n: int = 10
 
 
 def phone_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, distinct phones and summed traffic per prefix bucket."""
+    """Records, distinct phones and summed traffic per prefix bucket.
+
+    The sum is null when it, or the total of any record, exceeds the 64-bit range.
+    """
     records = with_bucket(flow_records(spark, tables_dir))
     return records.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("phone").alias("phones"),
-        F.sum("total").alias("total"),
+        F.when(F.count_if(F.col("total").isNull()) == 0, F.try_sum("total")).alias("total"),
     )
 
 

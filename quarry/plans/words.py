@@ -39,7 +39,7 @@ def count_words(lines: DataFrame) -> DataFrame:
 def word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Occurrences of every word, written as ``word<TAB>n`` text."""
     folder = run_folder(spark, "word_count", out)
-    counts = count_words(read_table(spark, tables_dir, WORDS).select("line"))
+    counts = layout.save_table(count_words(read_table(spark, tables_dir, WORDS).select("line")), f"{folder}/rows")
     write_delimited(counts, ["word", "n"], f"{folder}/counts", sep="\t")
     return counts
 

@@ -160,4 +160,5 @@ def publish(df: DataFrame, sink: KafkaSink | FolderSink) -> DataFrame:
         )
         return df
     df.write.partitionBy("topic").parquet(sink.path)
-    return df.sparkSession.read.parquet(sink.path)
+    # With the schema given, a topic named like a number stays text.
+    return df.sparkSession.read.schema(df.schema).parquet(sink.path).select(df.columns)

@@ -20,6 +20,7 @@ SITE_HITS = "site_hit_lines"
 WORDS = "word_lines"
 PEOPLE = "person_json"
 MESSAGES = "broker_messages"
+SENDS = "send_results"
 NODE_EVENTS = "node_events"
 CATALOG_CHANGES = "catalog_changes"
 

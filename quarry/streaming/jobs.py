@@ -111,7 +111,7 @@ def streaming_site_hits(spark: SparkSession, tables_dir: str, out: str | None =
     """Running hit sums per site, each with its route (``self`` or ``other``)."""
     sink, ckpt = _folders(spark, "streaming_site_hits", out, checkpoint)
     stream = table_stream(spark, tables_dir, SITE_HITS, max_files_per_trigger).select("line_id", "line")
-    sums = valid_hits(stream).groupBy("site").agg(F.sum("hits").alias("hits"))
+    sums = valid_hits(stream).groupBy("site").agg(F.try_sum("hits").alias("hits"))
     write_changes(sums, sink, ckpt, trigger)
     schema = StructType([StructField("site", StringType()), StructField("hits", LongType())])
     view = _current(spark, sink, ["site"], ["hits"], schema)
@@ -125,7 +125,9 @@ def streaming_flow_totals(spark: SparkSession, tables_dir: str, out: str | None
     """Running per-phone upload and download sums and their total."""
     sink, ckpt = _folders(spark, "streaming_flow_totals", out, checkpoint)
     stream = table_stream(spark, tables_dir, FLOW, max_files_per_trigger).select("line_id", "line")
-    sums = valid_flow(stream).groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    sums = valid_flow(stream).groupBy("phone").agg(
+        F.try_sum("up").alias("up"), F.try_sum("down").alias("down")
+    )
     write_changes(sums, sink, ckpt, trigger)
     schema = StructType(
         [StructField("phone", StringType()), StructField("up", LongType()), StructField("down", LongType())]

@@ -4,6 +4,7 @@ small tables and on the copy with nulls, repeats and repeated keys."""
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import (
@@ -17,6 +18,7 @@ from quarry.plans import (
     traffic,
     words,
 )
+from quarry.streaming import jobs as streaming
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -186,4 +188,47 @@ def test_bernoulli_sample_is_repeatable_subset(spark):
 def test_broker_acks_count_every_send(spark):
     d = tables("odd")
     row = messages.broker_ack_counts(spark, d).first()
-    assert row.success + row.error == len(brute.messages(d))
+    offsets = pq.read_table(f"{d}/send_results.parquet", columns=["offset"])["offset"]
+    assert (row.success, row.error) == (len(offsets) - offsets.null_count, offsets.null_count) and row.error > 0
+
+
+BIG = 2**63 - 1
+
+
+def saved_lines(spark, folder, table, lines):
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_sums_beyond_64_bits_are_null_in_batch_and_stream(spark, scratch_dir):
+    flow = [f"1\t13600000001\t10.0.0.1\t{BIG}\t5\t200", "2\t13600000001\t10.0.0.1\t7\t5\t200",
+            "3\t13700000001\t10.0.0.1\t1\t2\t200"]
+    d = saved_lines(spark, scratch_dir, "flow_lines", flow)
+    saved_lines(spark, scratch_dir, "site_hit_lines", [f"{BIG} http://a.example/", "1 http://a.example/", "2 http://b.example/"])
+    size = "10.0.0.1 - u 01/03/2025:00:00:00 +0000 GET {} HTTP/1.1 200 {} - agent"
+    saved_lines(spark, scratch_dir, "access_log_lines", [size.format("/a", BIG), size.format("/a", BIG), size.format("/b", "-")])
+    totals = {("13600000001", None, 10, None), ("13700000001", 1, 2, 3)}
+    assert {tuple(r) for r in traffic.flow_totals_per_phone(spark, d).collect()} == totals
+    assert {tuple(r) for r in streaming.streaming_flow_totals(spark, d).collect()} == totals
+    assert {r.bucket: r.total for r in traffic.phone_bucket_counts(spark, d).collect()} == {1: None, 2: 3}
+    hits = {r["hits"] for r in site_hits.site_hits_routed(spark, d).collect()}
+    assert hits == {r["hits"] for r in streaming.streaming_site_hits(spark, d).collect()} == {None, 2}
+    assert {r.url: r.bytes for r in access_log.bytes_per_url(spark, d).collect()} == {"/a": None, "/b": 0}
+
+
+def test_a_body_is_exactly_one_json_object(spark, scratch_dir):
+    bodies = ['{"name":"a"} {"name":"b"}', '{"name":"a","name":"b"}', '{"name":"a"},{"name":"b"}',
+              '{"name":"a"},"x":{"name":"b"}', '{"name":"c"}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
+    rows.write.parquet(f"{scratch_dir}/person_json.parquet")
+    kept = [(1, "b"), (4, "c")]
+    assert sorted((r.line_id, r.name) for r in people.load_people_json(spark, scratch_dir).collect()) == kept
+    assert [(r.line_id, r.name) for r in people.preview_people(spark, scratch_dir).collect()] == kept
+    assert people.flatten_person_tags(spark, scratch_dir).count() == 0
+
+
+def test_written_jobs_return_the_saved_copy(spark):
+    d = tables("sf0.001")
+    for job in (words.word_count, traffic.flow_last_per_phone, traffic.flow_totals_per_phone, site_hits.site_hits_routed,
+                orders.enrich_orders_broadcast, orders.enrich_orders_shuffle):
+        assert not any(d in path for path in job(spark, d).inputFiles()), job.__name__

@@ -31,7 +31,7 @@ def test_flatten_mixed(spark):
 
 
 def test_conform_schema_casts(spark):
-    df = spark.createDataFrame([("Michael", 12)], "name string, age bigint")
+    df = spark.createDataFrame([("Ilse", 47)], "name string, age bigint")
     schema = StructType([StructField("name", StringType()), StructField("age", IntegerType())])
     assert keyed.conform_schema(df, schema).schema == schema
 
@@ -40,9 +40,9 @@ def test_group_by_expr(spark):
     df = ints(spark, [1, 2, 3, 4])
     got = {r.key: r.items for r in keyed.group_by_expr(df, F.col("v") % 2, F.col("v")).collect()}
     assert got == {0: [2, 4], 1: [1, 3]}
-    words = spark.createDataFrame([("Hello",), ("Spark",), ("Hadoop",), ("Scala",)], "w string")
+    words = spark.createDataFrame([("plum",), ("quince",), ("pear",), ("quark",)], "w string")
     got = {r.key: r.items for r in keyed.group_by_expr(words, F.substring("w", 1, 1), F.col("w")).collect()}
-    assert got == {"H": ["Hadoop", "Hello"], "S": ["Scala", "Spark"]}
+    assert got == {"p": ["pear", "plum"], "q": ["quark", "quince"]}
 
 
 def test_group_reduce_combine(spark):
@@ -217,13 +217,13 @@ def test_rows_from_a_local_collection(spark):
 def test_read_json_lines_and_documents(spark, scratch_dir):
     from quarry.sources.json_files import read_json
 
-    # Made-up people for the test.
+    # People invented for this test.
     with open(f"{scratch_dir}/people.json", "w", encoding="utf-8") as fh:
-        fh.write('{"name":"Michael","age":12}\n{"name":"Andy","age":13}\n{"name":"Justin","age":8}\n{"name":\n')
+        fh.write('{"name":"Ilse","age":47}\n{"name":"Okoro","age":61}\n{"name":"Wen","age":35}\n{"name":\n')
     people = read_json(spark, f"{scratch_dir}/people.json", "name string, age int, _corrupt_record string")
     rows = people.collect()
     assert sorted((r.name, r.age) for r in rows if r._corrupt_record is None) == [
-        ("Andy", 13), ("Justin", 8), ("Michael", 12)]
+        ("Ilse", 47), ("Okoro", 61), ("Wen", 35)]
     assert sum(r._corrupt_record is not None for r in rows) == 1
     with open(f"{scratch_dir}/doc.json", "w", encoding="utf-8") as fh:
         fh.write('{\n  "name": "李四",\n  "age": 30\n}\n')
