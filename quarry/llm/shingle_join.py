@@ -12,6 +12,8 @@ the buckets of those shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,8 +27,12 @@ from quarry.sources.tables import read_table
 
 #: Coordinates of a point.
 GROUPS = 64
+#: Smaller groups of which only odd and even counts are kept; a multiple of 64.
+ODD_GROUPS = 512
 #: Shingles are ranked by how common the 65,536 cells of their hashes are.
-CELL_SHIFT, CELLS = 16, 1 << 16
+CELL_BITS = 16
+CELLS = 1 << CELL_BITS
+NO_ID = 2**63 - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,66 +65,104 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (one number per distinct set; null
-    for an empty one) and ``shingles``, the sorted upper halves of the hashes."""
+    """``node`` (one number per distinct set) and ``shingles``, the sorted set, of
+    every text that has a word."""
     def make():
         hashes = WordHashes()
 
         def convert(batch: pa.RecordBatch) -> list:
-            sets = [shingle_set(text, size, hashes) for text in batch["text"].to_pylist()]
-            nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            halves = [(s >> np.uint64(32)).astype("u4").view("i4") for s in sets]
-            return [batch["doc_id"], [len(s) for s in sets], nodes, halves]
+            sets = [s for s in (shingle_set(text, size, hashes) for text in batch["text"].to_pylist()) if len(s)]
+            return [list(map(set_number, sets)), [s.view("i8") for s in sets]]
 
         return convert
 
-    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return per_batch(columns, 500, "doc_id long, n_shingles long, node long, shingles array<int>", make)
+    return per_batch(documents.select("text"), 500, "node long, shingles array<long>", make)
+
+
+def set_number(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
+def cell_counts(documents: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all documents fall into each cell of their hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                sets = [shingle_set(text, size, hashes) for text in batch["text"].slice(start, 500).to_pylist()]
+                counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype("i4")), pa.array(counts[cells])], ["cell", "n"])
+
+    total = np.zeros(CELLS, np.int64)
+    for row in documents.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        total[row["cell"]] = row["n"]
+    return total
 
 
-def rare_shingles_and_points(sets: DataFrame, similarity: float) -> DataFrame:
-    """``node``, ``n``, ``point`` (group counts) and ``rare``: as many of the
-    rarest shingles as two similar sets cannot both lack."""
-    cell = F.shiftrightunsigned(F.col("shingle"), 32 - CELL_SHIFT)
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).count().collect()
-    common = np.zeros(CELLS, np.int64)
-    for row in counted:
-        common[row["cell"]] = row["count"]
+def document_points(documents: DataFrame, size: int, similarity: float) -> DataFrame:
+    """What the join knows of every document without its whole set.
+
+    ``doc_id``, ``n_shingles``, ``node`` (one number per distinct set; null for
+    an empty one), ``point`` (group counts), ``odd`` (which of many smaller
+    groups have an odd count, one bit each) and ``rare``: as many of the rarest
+    shingles as two similar sets cannot both lack.
+    """
+    common = cell_counts(documents, size)
 
     def make():
+        hashes = WordHashes()
+
         def convert(batch: pa.RecordBatch) -> list:
-            rare, points = [], []
-            for shingles in batch["shingles"]:
-                codes = shingles.values.to_numpy(zero_copy_only=False).view("u4")
-                order = np.lexsort((codes, common[codes >> CELL_SHIFT]))
-                rare.append(codes[order[: int((1 - similarity) * len(codes) + 1e-9) + 1]].view("i4"))
-                points.append(np.bincount(codes % GROUPS, minlength=GROUPS).astype("i4"))
-            return [batch["node"], batch["n_shingles"], points, rare]
+            columns = [], [], [], [], []
+            for text in batch["text"].to_pylist():
+                shingles = shingle_set(text, size, hashes)
+                codes = (shingles >> np.uint64(32)).astype("u4")
+                order = np.lexsort((codes, common[codes >> np.uint32(32 - CELL_BITS)]))
+                rare = codes[order[: int((1 - similarity) * len(codes) + 1e-9) + 1]]
+                odd = np.bincount(codes % ODD_GROUPS, minlength=ODD_GROUPS) % 2
+                for column, value in zip(columns, (
+                        len(shingles), set_number(shingles) if len(shingles) else None,
+                        np.bincount(codes % GROUPS, minlength=GROUPS).astype("i4"),
+                        np.packbits(odd.astype(bool)).view("i8"), np.unique(rare).view("i4"))):
+                    column.append(value)
+            return [batch["doc_id"], *columns]
 
         return convert
 
-    columns = sets.where("node IS NOT NULL").select("node", "n_shingles", "shingles")
-    return per_batch(columns, 2000, "node long, n long, point array<int>, rare array<int>", make)
+    return per_batch(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 500,
+                     "doc_id long, n_shingles long, node long, point array<int>, odd array<long>, rare array<int>", make)
 
 
 def may_be_similar(percent: int):
     """Whether the points of two documents allow ``percent`` of their union to be shared.
 
-    With sizes n and m, the sets must share percent * (n + m) / (100 + percent).
+    With sizes n and m, the sets must share percent * (n + m) / (100 + percent),
+    and at most (100 - percent) * (n + m) / (100 + percent) shingles may be in
+    one of them only.  Every small group that is odd in one set and even in the
+    other holds such a shingle.
     """
     def condition(a: Column, b: Column) -> Column:
+        both = a["n"] + b["n"]
+        apart = sum((F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(ODD_GROUPS // 64)), F.lit(0))
         most = sum((F.least(a["point"][i], b["point"][i]).cast("long") for i in range(GROUPS)), F.lit(0))
         sizes = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
-        return sizes & ((100 + percent) * most >= percent * (a["n"] + b["n"]))
+        return sizes & ((100 + percent) * apart <= (100 - percent) * both) & ((100 + percent) * most >= percent * both)
 
     return condition
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+def similar(pairs: DataFrame, documents: DataFrame, points: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets share at least ``percent`` of their union.
+
+    Only one document of each set in question is read again.
+    """
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
-    known = stored(sets.join(broadcast_if_small(wanted)[0], "node", "left_semi").groupBy("node").agg(
-        F.first("shingles").alias("shingles")), "near-sets")
+    near = broadcast_if_small(wanted)[0]
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    holders = stored(points.join(near, "node").groupBy("node").agg(F.min(doc).alias("_doc")).select("_doc").distinct(), "near-documents")
+    texts = documents.select(doc.alias("_doc"), "text").join(broadcast_if_small(holders)[0], "_doc", "left_semi")
+    known = stored(shingle_sets(texts, size).join(near, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
     left, right = (known.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
@@ -134,11 +178,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     that repeat an id are documents of their own; a null id never names a
     component that has another.
     """
-    sets = stored(shingle_sets(documents, size), "shingle-sets")
-    points = stored(rare_shingles_and_points(sets, percent / 100), "shingle-points")
-    members = points.select("node", F.explode("rare").alias("bucket")).distinct()
-    items = stored(points.groupBy("node").agg(F.first(F.struct("n", "point")).alias("item")), "document-points")
-    labels = connect_buckets(members, items, may_be_similar(percent), lambda pairs: similar(pairs, sets, percent))
+    sets = stored(document_points(documents, size, percent / 100), "document-points")
+    distinct = stored(sets.where("node IS NOT NULL").dropDuplicates(["node"]).select(
+        "node", "rare", F.struct(F.col("n_shingles").alias("n"), "point", "odd").alias("item")), "distinct-points")
+    labels = connect_buckets(distinct.select("node", F.explode("rare").alias("bucket")), distinct.select("node", "item"),
+                             may_be_similar(percent), lambda pairs: similar(pairs, documents, sets, size, percent))
     lowest = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"))
     if labels is not None:
         lowest = lowest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
