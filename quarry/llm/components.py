@@ -71,10 +71,8 @@ def connect_buckets(members: DataFrame, items: DataFrame, may_link: Callable[[Co
         left, right = (items.select(F.col("node").alias(x), F.col("item").alias(f"{x}_item")) for x in "ab")
         return pairs.join(left, "a").join(right, "b").where(may_link(F.col("a_item"), F.col("b_item")))
 
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").select("bucket", "node"), "bucket-members")
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
-    members = stored(members.join(hubs, "bucket").where("node <> hub"), "bucket-members")
+    hubs = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).where("n > 1")
+    members = stored(members.join(hubs, "bucket").where("node <> hub").select("bucket", "node", "hub"), "bucket-members")
     links = linked(with_items(members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()))
     members, labels, hubs_per_bucket = members.select("bucket", "node"), None, HUBS
     while True:
