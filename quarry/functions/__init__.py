@@ -19,9 +19,11 @@ from quarry.functions.text import (
 )
 from quarry.functions.timefmt import (
     LOG_TIME_FORMAT,
+    day_from_text,
     is_log_time,
     lenient_log_hour,
     log_day,
+    log_day_text,
     log_instant,
     log_hour,
     parse_log_time,
@@ -33,9 +35,11 @@ __all__ = [
     "field_at",
     "format_record",
     "is_integer_text",
+    "day_from_text",
     "is_log_time",
     "lenient_log_hour",
     "log_day",
+    "log_day_text",
     "log_instant",
     "log_hour",
     "matches_text",

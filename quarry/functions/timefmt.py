@@ -16,6 +16,7 @@ from quarry.functions._cols import as_col
 
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME_OF_DAY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _LENIENT_SHAPE = r"^([0-9]{1,9})/([0-9]{1,9})/([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})"
 
 
@@ -71,6 +72,19 @@ def log_day(s) -> Column:
     return F.when(is_log_time(c), F.to_date(F.substring(c, 1, 10), "dd/MM/yyyy"))
 
 
+def log_day_text(s) -> Column:
+    """The ``dd/MM/yyyy`` part of a log time whose shape and time of day are
+    valid, else null.  The day itself may not exist: ``day_from_text`` tells,
+    and after grouping by this text it has one value per group to parse."""
+    c = as_col(s)
+    return F.when(c.rlike(_TIME_OF_DAY_SHAPE), F.substring(c, 1, 10))
+
+
+def day_from_text(s) -> Column:
+    """Calendar date of a ``dd/MM/yyyy`` text, or null when there is no such day."""
+    return F.try_to_timestamp(as_col(s), F.lit("dd/MM/yyyy")).cast("date")
+
+
 def lenient_log_hour(s) -> Column:
     """Hour of a log time read leniently, as a lenient calendar parser would.
 

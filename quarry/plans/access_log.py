@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
+    day_from_text,
     field_at,
     lenient_log_hour,
-    log_day,
+    log_day_text,
     log_hour,
     log_instant,
     parse_log_time,
@@ -124,16 +125,24 @@ def requests_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dated(groups: DataFrame, measure: str) -> DataFrame:
+    """``groups`` with ``day`` parsed from its text, without groups of no real day.
+
+    The condition also looks at ``measure``, an aggregate that is never
+    negative, so it cannot move below the aggregation and parse every line.
+    """
+    day = F.when(F.col(measure) >= 0, day_from_text("day"))
+    return groups.withColumn("day", day).where(F.col("day").isNotNull())
+
+
 def url_hits_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per written calendar day and url, over lines with a valid time."""
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = F.when(F.size("_f") >= 7, log_day(field_at("_f", 3)))
-    # Lines that do not count fall into the null-day groups, dropped after the
-    # aggregation, so the time of each line is parsed once, not twice.
+    day = F.when(F.size("_f") >= 7, log_day_text(field_at("_f", 3)))
     return (
         lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "n")
     )
 
 
@@ -150,16 +159,16 @@ def distinct_visitors_per_url(spark: SparkSession, tables_dir: str) -> DataFrame
     return pairs.groupBy("url").agg(F.count_distinct("client").alias("visitors"))
 
 
-def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per day (HyperLogLog++, relative
-    standard deviation ``rsd``); sketches merge map-side, so no address list
-    is ever shuffled."""
+def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, bits: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per day (HyperLogLog sketches
+    of ``2 ** bits`` registers, under 1% standard error); sketches merge
+    map-side, so no address list is ever shuffled."""
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = log_day(field_at("_f", 3))
+    day = log_day_text(field_at("_f", 3))
     return (
         lines.groupBy(day.alias("day"))
-        .agg(F.approx_count_distinct(field_at("_f", 0), rsd).cast("double").alias("visitors"))
-        .where(F.col("day").isNotNull())
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(field_at("_f", 0), bits)).cast("double").alias("visitors"))
+        .transform(dated, "visitors")
     )
 
 
@@ -226,11 +235,11 @@ def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     in one place.
     """
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = F.when(F.size("_f") >= 7, log_day(field_at("_f", 3)))
+    day = F.when(F.size("_f") >= 7, log_day_text(field_at("_f", 3)))
     counts = (
         lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "n")
     )
     rank = F.row_number().over(
         Window.partitionBy("day").orderBy(F.col("n").desc(), utf16_sort_key("url"))
@@ -246,9 +255,9 @@ def slow_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     size = F.when(field_at("_f", 9).rlike(r"^[0-9]+\z"), parse_long(field_at("_f", 9)))
     largest = (
         lines.where(well_formed() & size.isNotNull())
-        .groupBy(log_day(field_at("_f", 3)).alias("day"), field_at("_f", 6).alias("url"))
+        .groupBy(log_day_text(field_at("_f", 3)).alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.max(size).alias("bytes"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "bytes")
     )
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("bytes"), "url")).cast("int")
     return largest.withColumn("rank", rank).where(F.col("rank") <= n).select("day", "rank", "url", "bytes")
@@ -280,12 +289,12 @@ def status_per_url_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     day and url, over well-formed lines with a valid time: a page that
     starts failing after a release stands out on its day."""
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = F.when(well_formed(), log_day(field_at("_f", 3)))
+    day = F.when(well_formed(), log_day_text(field_at("_f", 3)))
     error = field_at("_f", 8).rlike(r"^[45][0-9]{2}\z")
     counts = (
         lines.groupBy(day.alias("day"), field_at("_f", 6).alias("url"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(error).alias("errors"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "requests")
     )
     return counts.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
@@ -298,11 +307,11 @@ def crawler_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     row per client and day.
     """
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = F.when(well_formed(), log_day(field_at("_f", 3)))
+    day = F.when(well_formed(), log_day_text(field_at("_f", 3)))
     per_client = (
         lines.groupBy(day.alias("day"), field_at("_f", 0).alias("client"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "n")
     )
     # The busiest client: greatest count, then the smallest address.
     per_day = per_client.groupBy("day").agg(
@@ -315,7 +324,7 @@ def crawler_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("top_requests") / F.col("requests")).alias("top_share"),
     )
 
-REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)"  # scheme://host of a referring url
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^/?#\]]*\]|[^/?#:]*)"  # host of a referring url, without user and port
 
 
 def referrer_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,12 +332,12 @@ def referrer_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     10) over well-formed lines with a valid time; ``-`` and referrers that
     are not urls count under a null host."""
     lines = log_fields(read_table(spark, tables_dir, ACCESS_LOG).select("line"))
-    day = F.when(well_formed(), log_day(field_at("_f", 3)))
-    host = F.regexp_extract(field_at("_f", 10), REFERRER_HOST, 1)
+    day = F.when(well_formed(), log_day_text(field_at("_f", 3)))
+    host = F.lower(F.regexp_extract(field_at("_f", 10), REFERRER_HOST, 1))
     return (
         lines.groupBy(day.alias("day"), F.when(host != "", host).alias("host"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .where(F.col("day").isNotNull())
+        .transform(dated, "requests")
     )
 
 SESSION_GAP_SECONDS = 30 * 60  # a pause longer than this starts a new visit
@@ -463,7 +472,7 @@ FROM (
 
 REFERRER_HOSTS_PER_DAY_SQL = f"""
 SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day,
-       nullif(regexp_extract(f[11], '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)', 1), '') AS host,
+       nullif(lower(regexp_extract(f[11], '{REFERRER_HOST}', 1)), '') AS host,
        count(*) AS requests
 FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
 """

@@ -189,7 +189,8 @@ def referrer_hosts_per_day(d):
         t = valid_time(f[3]) if len(f) >= 12 else None
         if t:
             m = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", f[10])
-            c[(t.date(), m.group(1) if m else None)] += 1
+            host = re.sub(r":[^:\]]*$", "", m.group(1).split("@")[-1]).lower() if m else None
+            c[(t.date(), host or None)] += 1
     return [(day, host, n) for (day, host), n in c.items()]
 
 

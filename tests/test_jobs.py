@@ -232,3 +232,18 @@ def test_written_jobs_return_the_saved_copy(spark):
     for job in (words.word_count, traffic.flow_last_per_phone, traffic.flow_totals_per_phone, site_hits.site_hits_routed,
                 orders.enrich_orders_broadcast, orders.enrich_orders_shuffle):
         assert not any(d in path for path in job(spark, d).inputFiles()), job.__name__
+
+
+def test_referrer_hosts_ignore_user_port_and_case(spark, tmp_path):
+    """Made-up log lines whose referrers name one host in several ways, one with a day that does not exist."""
+    def line(time, referrer):
+        return f"192.0.2.1 - - {time} +0000 GET /a HTTP/1.1 200 5 {referrer} agent"
+
+    rows = [line("05/03/2025:10:00:00", r) for r in (
+        "http://h.example/x", "http://h.example:8080/", "https://me@H.Example?q", "http://[2001:db8::1]:80/", "-")]
+    rows.append(line("31/02/2025:10:00:00", "http://h.example/"))
+    spark.createDataFrame([(i, "f", r) for i, r in enumerate(rows)], "line_id long, file_name string, line string").write.parquet(
+        f"{tmp_path}/access_log_lines.parquet")
+    got = access_log.referrer_hosts_per_day(spark, str(tmp_path)).collect()
+    assert {(str(r.day), r.host, r.requests) for r in got} == {
+        ("2025-03-05", "h.example", 3), ("2025-03-05", "[2001:db8::1]", 1), ("2025-03-05", None, 1)}
