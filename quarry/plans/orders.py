@@ -188,15 +188,20 @@ def enrich_orders_broadcast(spark: SparkSession, tables_dir: str, out: str | Non
     return enriched
 
 
+def merge_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with their product names, both taken from one table of tagged lines
+    and shuffled on the product id."""
+    tagged = tagged_lines(spark, tables_dir)
+    order_lines = valid_orders(tagged.where(F.col("tag") == "order").select("line_id", "line"))
+    product_lines = valid_products(tagged.where(F.col("tag") == "product").select("line_id", "line"))
+    return joins.enrich_shuffle(order_lines, catalog(product_lines), "pid").select(*ENRICHED_COLUMNS)
+
+
 def enrich_orders_shuffle(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Reduce-side enrichment from one tagged folder of order and product
     files: both kinds are shuffled on the product id and joined there."""
     folder = run_folder(spark, "enrich_orders_shuffle", out)
-    tagged = tagged_lines(spark, tables_dir)
-    order_lines = valid_orders(tagged.where(F.col("tag") == "order").select("line_id", "line"))
-    product_lines = valid_products(tagged.where(F.col("tag") == "product").select("line_id", "line"))
-    enriched = joins.enrich_shuffle(order_lines, catalog(product_lines), "pid").select(*ENRICHED_COLUMNS)
-    enriched = layout.save_table(enriched, f"{folder}/rows")
+    enriched = layout.save_table(merge_enriched_orders(spark, tables_dir), f"{folder}/rows")
     _write_enriched(enriched, folder)
     return enriched
 

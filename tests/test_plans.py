@@ -25,8 +25,13 @@ def test_enrichment_falls_back_to_a_merge_join(spark):
 
 
 def test_shuffle_enrichment_is_a_merge_join(spark):
-    plan = plan_of(orders.enrich_orders_shuffle(spark, SMALL, out=None))
-    assert "SortMergeJoin" in plan
+    plan = plan_of(orders.merge_enriched_orders(spark, SMALL))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_written_enrichment_is_not_computed_again(spark):
+    plan = plan_of(orders.enrich_orders_shuffle(spark, SMALL))
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_map_only_jobs_have_no_exchange(spark):
