@@ -1,5 +1,6 @@
 """Operators that are plain DataFrame plans: url rules, host rules, source mixes, line dedup."""
 
+import random
 import re
 from collections import Counter
 
@@ -87,3 +88,19 @@ def test_one_occurrence_of_similar_lines_stays(spark, odd_documents, no_document
     odd = fuzzy_lines.dedup_lines(odd_documents)
     assert odd.count() == odd_documents.count() and odd.where(F.col("text").isNull()).count() == 1
     assert fuzzy_lines.dedup_lines(no_documents).count() == 0
+
+
+def test_lines_with_one_or_two_other_words_are_similar(spark, odd_documents):
+    draw = random.Random(5)
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+
+    rows = []
+    for i in range(60):
+        line = [word() for _ in range(12 + i % 9)]
+        other = list(line)
+        for at in draw.sample(range(len(line)), 1 + i % 2):
+            other[at] = word()
+        rows += [(i, " ".join(line), None, None, 0), (100 + i, " ".join(other), None, None, 0)]
+    texts = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert all(texts[i] for i in range(60)) and not any(texts[100 + i] for i in range(60))
