@@ -4,12 +4,14 @@ Every document is measured by a few rules on its whole text.  Failures are
 counted per host, and each host's failure rate is shrunk toward the rate of
 all hosts with a beta prior fitted to the hosts themselves, so a host with
 three documents is not condemned by one of them.  A host whose shrunk rate is
-too high fails as a whole, and its verdict goes back to its documents.
+too high fails as a whole.  On all others the rate sets how far a document may
+exceed the limits itself: the more of a host fails a rule, the less is let pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 from quarry.llm.common import stored, words
 from quarry.sources.tables import read_table
 
-#: The rules: what makes a document fail, on the columns of ``measure``.
+#: The rules: what makes a document fail, on the columns of ``measure``.  Limits are widened by ``slack``.
 RULES = {
     "base": "base_failed",
-    "symbols": "n_symbols > 0.1 * n_words",
-    "duplicate_lines": "n_dup_lines > 0.3 * n_lines",
-    "word_length": "n_words > 0 AND word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
+    "symbols": "n_symbols > 0.1 * {slack} * n_words",
+    "duplicate_lines": "n_dup_lines > 0.3 * {slack} * n_lines",
+    "word_length": "n_words > 0 AND word_chars NOT BETWEEN 2 / {slack} * n_words AND 15 * {slack} * n_words",
 }
 #: Weight of the prior, in documents, where the hosts do not tell one.
 DEFAULT_WEIGHT, MAX_WEIGHT = 20.0, 10_000.0
@@ -94,7 +96,7 @@ def host_failure_rates(measured: DataFrame, host: str) -> DataFrame:
     """
     counts = stored(
         measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(
-            F.count(F.lit(1)).alias("n_docs"), *[F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]),
+            F.count(F.lit(1)).alias("n_docs"), *[F.count_if(F.expr(rule.format(slack=1))).alias(name) for name, rule in RULES.items()]),
         "host-failures",
     )
     over_hosts = counts.agg(*[x for name in RULES for x in (
@@ -112,19 +114,22 @@ def apply_host_rules(documents: DataFrame, host: str = "source", keep: Sequence[
     """``measure`` of every document plus ``host_failed`` and ``kept``.
 
     A host fails when its shrunk rate of any rule exceeds ``max_rate``.  A
-    document is kept when neither it failed the base rule nor its host failed.
-    Documents without a host are judged by the base rule alone.  Repeated rows
-    stay repeated; columns other than ``keep``, ``text`` and ``host`` are not read.
+    document is kept when neither its host failed nor it fails a rule itself.
+    It may exceed a limit by the share that its host's rate stays below
+    ``max_rate``.  Documents without a host are judged like those of a host
+    without failures.  Repeated rows stay repeated; columns other than
+    ``keep``, ``text`` and ``host`` are not read.
     """
     measured = stored(measure(documents.withColumn("_host", F.col(host)), [*keep, "_host"]), "document-rules")
     rates = host_failure_rates(measured, "_host")
-    failed = rates.select(F.col("host").alias("_host"), (
-        F.greatest(*[F.col(f"{name}_rate") for name in RULES]) > max_rate).alias("_failed"))
+    names = [f"{name}_rate" for name in RULES]
+    rates = rates.select(F.col("host").alias("_host"), *[F.col(name).alias(f"_{name}") for name in names])
+    fails = [F.expr(rule.format(slack=f"(1 + {max_rate} - coalesce(_{name}, 0))")) for name, rule in zip(names, RULES.values())]
     return (
-        measured.join(failed, "_host", "left")
-        .withColumn("host_failed", F.coalesce("_failed", F.lit(False)))
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))
-        .drop("_host", "_failed")
+        measured.join(rates, "_host", "left")
+        .withColumn("host_failed", F.coalesce(F.greatest(*[F.col(f"_{name}") for name in names]) > max_rate, F.lit(False)))
+        .withColumn("kept", ~F.col("host_failed") & ~reduce(Column.__or__, fails))
+        .drop("_host", *[f"_{name}" for name in names])
     )
 
 

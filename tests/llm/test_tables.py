@@ -52,6 +52,16 @@ def test_a_bad_host_takes_its_good_documents_along(spark):
     assert all(kept[i] for i in range(50)) and not kept[200] and kept[201] and not kept[202]
 
 
+def test_junk_on_good_hosts_is_rejected(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    texts = {"symbols": good + " #|$" * 10, "lines": "\n".join([good] + ["x"] * 9), "long": " ".join(f"{i}" * 30 for i in range(10, 70))}
+    rows = [(i, good, f"h{i % 5}") for i in range(100)]
+    rows += [(200 + i, text, host) for i, (text, host) in enumerate((t, h) for t in texts.values() for h in ("h0", "h3", None))]
+    judged = host_rules.apply_host_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.host_failed or r.base_failed for r in judged)
+    assert all(r.kept == (r.doc_id < 200) for r in judged)
+
+
 def test_host_rules_take_an_empty_table(no_documents):
     assert host_rules.apply_host_rules(no_documents).count() == 0
 
