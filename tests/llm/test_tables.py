@@ -114,3 +114,12 @@ def test_lines_with_one_or_two_other_words_are_similar(spark, odd_documents):
         rows += [(i, " ".join(line), None, None, 0), (100 + i, " ".join(other), None, None, 0)]
     texts = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
     assert all(texts[i] for i in range(60)) and not any(texts[100 + i] for i in range(60))
+
+
+def test_short_lines_and_lines_without_blanks_are_cut(spark, odd_documents):
+    signs = "".join(chr(0x4E00 + 37 * i) for i in range(30))
+    texts = ["Yes.\nAll rights reserved\n\nChapter 1\n\u0915\u0940", "all rights reserved!\n\nChapter 2\nYES\n\u0915\u093e",
+             signs, signs[:10] + "\u4e01" + signs[11:], "---\nyes"]
+    rows = [(i, text, None, None, 0) for i, text in enumerate(texts)]
+    cut = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert [cut[i] for i in range(5)] == [texts[0], "\nChapter 2\n\u0915\u093e", signs, "", "---"]
