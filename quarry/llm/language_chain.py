@@ -20,7 +20,8 @@ from quarry.llm.common import held_out, per_batch, training_sample
 from quarry.llm.linear_chain import ChainModel, train
 from quarry.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, as in scripts without blanks, are several words.
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 UNDETERMINED = "und"
 #: The model is fitted on at most this many labelled documents.
 MAX_TRAINING_DOCS = 800
@@ -28,7 +29,7 @@ MAX_TRAINING_DOCS = 800
 
 def word_features(word: str) -> list[str]:
     """The word itself, its affixes of three letters, and all trigrams with its ends marked."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     return [f"={word}", marked[:4], marked[-4:], *[marked[i:i + 3] for i in range(len(marked) - 2)]]
 
 

@@ -141,3 +141,10 @@ def test_vectors_with_gaps_take_no_part(spark):
     whole = metric_tree.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert [r.vec_id for r in whole.collect()] == [1]
     assert metric_tree.largest_products(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_long_runs_of_letters_are_cut_into_words_without_loss():
+    run = "".join(chr(0x4E00 + i) for i in range(95))
+    (words,) = language_chain.lines_of_words(run)
+    assert "".join(words) == run
+    assert all(f"={w}" in language_chain.word_features(w) and len(w) <= 40 for w in words)
