@@ -63,13 +63,13 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     return [(r["text"], r["_label"]) for r in rows]
 
 
-def per_batch(df: DataFrame, rows: int, schema: str, make: Callable[[], Callable]) -> DataFrame:
+def per_batch(df: DataFrame, rows: int, schema: str | StructType, make: Callable[[], Callable]) -> DataFrame:
     """Rebuild ``df`` in Arrow batches of at most ``rows`` rows.
 
     ``make()`` is called once per task and returns a function from a record
-    batch to columns in the order of ``schema``, a DDL string.
+    batch to columns in the order of ``schema``, which may be a DDL string.
     """
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert, arrow = make(), to_arrow_schema(fields)
