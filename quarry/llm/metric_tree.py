@@ -124,14 +124,14 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
         "query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector``, each component x as floor(1024 * x).
+def whole_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, ``vector``, each component x as floor(1024 * x), and ``others``.
 
     Vectors that are null, or hold a null or a component that is not finite, are left out.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return embeddings.where(F.col("vec_id").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"), *others)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
