@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -124,3 +124,19 @@ def lookup_last(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str
     last = table.groupBy(*keys).agg(F.max_by(value, order).alias(out))
     found = df.join(last, on=list(keys), how="left")
     return found.withColumn(out, F.coalesce(F.col(out), F.lit(default)))
+
+
+def join_latest(rows: DataFrame, values: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """``rows`` with ``value``: that of the same keys with the greatest ``at`` up to the row's own, or null.
+
+    ``values`` has at most one row per ``keys`` and ``at``, and no null ``value``.
+    One shuffle brings both sides together, and one pass in order of ``at``
+    carries the last value along.  Reduce both sides to the steps of ``at`` that
+    matter first, as all rows of a key are sorted in one task.
+    """
+    row = F.struct(*rows.columns)
+    left = rows.select(*keys, at, row.alias("_row"), F.lit(None).cast(values.schema[value].dataType).alias(value))
+    right = values.select(*keys, at, F.lit(None).cast(left.schema["_row"].dataType).alias("_row"), value)
+    so_far = Window.partitionBy(*keys).orderBy(F.col(at), F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = left.unionByName(right).withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    return carried.where("_row IS NOT NULL").select("_row.*", value)

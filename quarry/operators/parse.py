@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_int, parse_long
 from quarry.functions.text import field_at, split_fields
+from quarry.functions.timefmt import log_instant
 
 
 def valid(parsed: DataFrame) -> DataFrame:
@@ -142,6 +143,33 @@ def valid_hits(lines: DataFrame) -> DataFrame:
     return valid(parse_hits(lines)).select("line_id", "hits", "site")
 
 
+def parse_access_log(lines: DataFrame) -> DataFrame:
+    """Web server log lines with typed fields.
+
+    Valid with twelve or more fields, a real time with its zone and a status of
+    three digits.  Adds ``requested_at`` (the instant), ``client``, ``method``,
+    ``url``, ``status``, ``bytes``, ``referrer``, ``agent`` and ``reason``.  A size that is no
+    64-bit number and the referrer ``-`` become null.
+    """
+    split = lines.withColumn("_f", split_fields("line", " "))
+    time, zone, status, size = (field_at("_f", i) for i in (3, 4, 8, 9))
+    ahead = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 4, 2).try_cast("int")
+    ahead = F.when(zone.startswith("-"), -ahead).otherwise(ahead)
+    requested_at = F.timestamp_micros(F.unix_micros(log_instant(time)) - ahead.cast("long") * 60_000_000)
+    reason = _reasons(
+        (F.size("_f") < 12, "fewer than 12 fields"),
+        (log_instant(time).isNull(), "no such time"),
+        (~zone.rlike(r"^[+-]([01][0-9]|2[0-3])[0-5][0-9]\z"), "no such zone"),
+        (~status.rlike(r"^[0-9]{3}\z"), "status is not three digits"),
+    )
+    return split.select(
+        *lines.columns, requested_at.alias("requested_at"), field_at("_f", 0).alias("client"), field_at("_f", 5).alias("method"),
+        field_at("_f", 6).alias("url"), status.try_cast("int").alias("status"),
+        F.when(size.rlike(r"^[0-9]+\z"), size.try_cast("bigint")).alias("bytes"),
+        F.nullif(field_at("_f", 10), F.lit("-")).alias("referrer"),
+        F.array_join(F.slice("_f", 12, F.greatest(F.size("_f"), F.lit(1))), " ").alias("agent"), reason.alias("reason"))
+
+
 _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -195,6 +223,11 @@ def json_int_member(v: Column, member: str) -> Column:
     )
 
 
+def json_long_member(v: Column, member: str) -> Column:
+    """A member written as an integer within 64 bits, else null."""
+    return F.when(_json_member_type(v, member).isin(_INTEGER_VARIANTS), F.try_variant_get(v, f"$.{member}", "bigint"))
+
+
 def parse_people(lines: DataFrame, body: str = "body") -> DataFrame:
     """JSON lines of people bound to ``name string, age int``.
 

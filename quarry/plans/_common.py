@@ -20,3 +20,8 @@ def temp_view(df: DataFrame, name: str) -> str:
     """Register ``df`` as a session temporary view and return the name."""
     df.createOrReplaceTempView(name)
     return name
+
+
+def quoted(column: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + column.replace("`", "``") + "`"

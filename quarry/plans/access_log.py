@@ -29,6 +29,7 @@ from quarry.functions import (
     utf16_sort_key,
 )
 from quarry.operators.ordering import with_positions
+from quarry.operators.parse import parse_access_log, rejected, valid
 from quarry.plans._common import write_report
 from quarry.plans._sql import LOG_FIELDS, log_time_valid, strict_int
 from quarry.session import run_folder
@@ -79,6 +80,24 @@ def clean_access_log(spark: SparkSession, tables_dir: str, out: str | None = Non
     return lines.where(well_formed(min_fields)).select("line_id", "line")
 
 
+REQUEST_SCHEMA = ("line_id bigint, requested_at timestamp, client string, method string, url string, status int, bytes bigint, "
+                  "referrer string, agent string")
+
+
+def load_access_log_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Load the log into a typed table with one folder per UTC day, so that queries on
+    few days read few files.  Other lines go to a quarantine table with the reason.
+
+    Log files hold the lines of about a day, so tasks write few days each and no shuffle is needed.
+    """
+    folder = run_folder(spark, "load_access_log_table", out)
+    parsed = parse_access_log(read_table(spark, tables_dir, ACCESS_LOG).select("line_id", "line"))
+    rejected(parsed, ACCESS_LOG).drop("table").write.parquet(f"{folder}/quarantine")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    valid(parsed).drop("line").withColumn("day", day).write.partitionBy("day").parquet(f"{folder}/requests")
+    return spark.read.schema(f"{REQUEST_SCHEMA}, day date").parquet(f"{folder}/requests").drop("day")
+
+
 def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per two-digit hour across all days; lines without a valid
     time are counted under a null hour, listed last."""
@@ -476,3 +495,13 @@ SELECT CAST(strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS DATE) AS day,
        count(*) AS requests
 FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')} GROUP BY 1, 2
 """
+
+LOAD_ACCESS_LOG_TABLE_SQL = rf"""
+SELECT line_id, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')
+                - (CASE WHEN f[5][1] = '-' THEN -1 ELSE 1 END) * to_minutes(CAST(f[5][2:3] AS INTEGER) * 60 + CAST(f[5][4:5] AS INTEGER)) AS requested_at,
+       f[1] AS client, f[6] AS method, f[7] AS url, CAST(f[9] AS INTEGER) AS status,
+       CASE WHEN regexp_full_match(f[10], '[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END AS bytes,
+       nullif(f[11], '-') AS referrer, array_to_string(f[12:], ' ') AS agent
+FROM (SELECT * FROM ({LOG_FIELDS}) WHERE len(f) >= 12 AND {log_time_valid('f[4]')}
+      AND regexp_full_match(f[5], '[+-]([01][0-9]|2[0-3])[0-5][0-9]') AND regexp_full_match(f[9], '[0-9]{{3}}'))
+"""

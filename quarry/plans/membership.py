@@ -4,11 +4,14 @@ per server registration.  The current member list is a streaming job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.intervals import merge_long_histories
 from quarry.sources.tables import NODE_EVENTS, read_table
 
+DAY_MICROS = 86_400_000_000
+
 
 def node_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per node: host, first time up, first time down and the seconds between.
@@ -26,6 +29,35 @@ def node_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_node.select("node", "host", "up_at", "down_at", seconds.alias("seconds"))
 
 
+def registrations(events: DataFrame) -> DataFrame:
+    """``node``, ``host``, ``start`` and ``end`` (microseconds) of every server registration that was up.
+
+    One without a ``down`` change is taken to be up until the last change of any server.
+    """
+    last = events.agg(F.max(F.unix_micros("event_time"))).first()[0]
+
+    def earliest(state: str) -> Column:
+        return F.min(F.when(F.col("state") == state, F.unix_micros("event_time")))
+
+    ups = events.where("host <> ''").groupBy("node", "host").agg(
+        earliest("up").alias("start"), F.coalesce(earliest("down"), F.lit(last)).alias("end"))
+    return ups.where(F.col("end") > F.col("start"))
+
+
+def host_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``host``, ``start``, ``end`` and ``spans``: every time in which at least one registration
+    of the host was up, and how many registrations began in it."""
+    ups = registrations(read_table(spark, tables_dir, NODE_EVENTS))
+    return merge_long_histories(ups.select("host", "start", "end", F.lit(1).cast("long").alias("spans")), ["host"], DAY_MICROS)
+
+
+def host_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the time during which at least one of its registrations was up, and in how many periods."""
+    seconds = F.sum(F.col("end") - F.col("start")) / F.lit(1_000_000.0)
+    return host_stretches(spark, tables_dir).groupBy("host").agg(
+        F.sum("spans").alias("registrations"), F.count(F.lit(1)).alias("periods"), seconds.alias("up_seconds"))
+
+
 # --- DuckDB statements of the results (used as test oracles) -----------------
 
 NODE_UPTIME_SQL = """
@@ -42,3 +74,17 @@ SELECT node, host FROM (SELECT node, arg_max_null(state, event_seq) AS state, ar
                         FROM node_events GROUP BY node)
 WHERE state = 'up'
 """
+
+# Every change of the number of registrations up, in order of time; a period starts when it rises from 0.
+HOST_AVAILABILITY_SQL = """
+WITH ups AS (
+  SELECT host, min(event_time) FILTER (WHERE state = 'up') AS a,
+         coalesce(min(event_time) FILTER (WHERE state = 'down'), (SELECT max(event_time) FROM node_events)) AS b
+  FROM node_events WHERE host <> '' GROUP BY node, host HAVING b > a),
+steps AS (SELECT host, moment, sum(d) AS d FROM (SELECT host, a AS moment, 1 AS d FROM ups UNION ALL SELECT host, b, -1 FROM ups) GROUP BY host, moment),
+levels AS (SELECT host, moment, d, sum(d) OVER w AS level, lead(moment) OVER w AS following FROM steps WINDOW w AS (PARTITION BY host ORDER BY moment))
+SELECT host, (SELECT count(*) FROM ups WHERE ups.host = levels.host) AS registrations,
+       count(*) FILTER (WHERE level > 0 AND level = d) AS periods,
+       sum(CASE WHEN level > 0 THEN epoch_us(following) - epoch_us(moment) ELSE 0 END) / 1000000.0 AS up_seconds
+FROM levels GROUP BY host
+"""

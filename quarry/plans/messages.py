@@ -29,8 +29,11 @@ def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consume_from_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every topic from the earliest position, copies included."""
-    records = msg.consume_records(spark, message_log(spark, tables_dir))
+    """Every record of every topic from the earliest position, copies included.
+
+    Read from the broker when one is configured, else from the table.
+    """
+    records = msg.consume_records(spark, msg.configured_source(spark) or message_log(spark, tables_dir))
     return records.select("topic", "partition", "offset", "key", "value")
 
 

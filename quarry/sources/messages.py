@@ -1,6 +1,7 @@
 """Message logs in the broker's record schema, and where messages are sent.
 
-A *source* is either a Kafka topic set (read with Spark's Kafka connector)
+Jobs read the broker's topics when the session sets ``quarry.kafka.bootstrap.servers``,
+and the table of records otherwise.  A *source* is either a Kafka topic set (read with Spark's Kafka connector)
 or any DataFrame already in the record schema, such as a table of records.
 A *sink* is either a Kafka cluster (``acks=all``: every in-sync replica
 must acknowledge, and a failed send fails the task) or a folder that keeps
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 BOOTSTRAP_CONF = "quarry.kafka.bootstrap.servers"
+TOPICS_CONF = "quarry.kafka.topics"
 OUTCOME = "_sent_ok"
 
 
@@ -40,7 +42,7 @@ class FolderSink:
 @dataclass(frozen=True)
 class KafkaSource:
     bootstrap_servers: str
-    topics: str  # comma-separated
+    topics: str | None = None  # comma-separated; None for every topic
     starting_offsets: str = "earliest"
 
 
@@ -50,6 +52,19 @@ def resolve_sink(spark: SparkSession, folder: str) -> KafkaSink | FolderSink:
     return KafkaSink(servers) if servers else FolderSink(folder)
 
 
+def configured_source(spark: SparkSession, topics: str | None = None) -> KafkaSource | None:
+    """The broker's topics when a bootstrap address is configured, else None.
+
+    ``topics`` are those a job needs; by default the ones in ``quarry.kafka.topics``, or all.
+    """
+    servers = spark.conf.get(BOOTSTRAP_CONF, None)
+    return KafkaSource(servers, topics or spark.conf.get(TOPICS_CONF, None)) if servers else None
+
+
+def _subscription(source: KafkaSource) -> tuple[str, str]:
+    return ("subscribe", source.topics) if source.topics else ("subscribePattern", ".*")
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("key").cast("string").alias("key"),
@@ -65,7 +80,7 @@ def consume_records(spark: SparkSession, source: KafkaSource | DataFrame) -> Dat
     raw = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", source.bootstrap_servers)
-        .option("subscribe", source.topics)
+        .option(*_subscription(source))
         .option("startingOffsets", source.starting_offsets)
         .load()
     )
@@ -78,7 +93,7 @@ def stream_records(spark: SparkSession, source: KafkaSource, max_offsets_per_tri
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", source.bootstrap_servers)
-        .option("subscribe", source.topics)
+        .option(*_subscription(source))
         .option("startingOffsets", source.starting_offsets)
     )
     if max_offsets_per_trigger:

@@ -1,16 +1,19 @@
-"""Named tables stored one Parquet dataset per name under a folder.
+"""Named tables under a folder: a Parquet dataset ``<name>.parquet`` each, or a folder
+``<name>`` of text files.
 
-Every line-oriented table carries the columns a text reader would produce
-(``line_id``, optionally ``file_name``, and ``line``), so the same jobs run
-over these tables and over real text folders read with
-``quarry.sources.text_files.read_lines``.
+A line table has ``line_id``, ``file_name`` and ``line`` in either form, so every
+job over lines runs on the text files themselves as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.sources.text_files import read_lines
 
 ACCESS_LOG = "access_log_lines"
 FLOW = "flow_lines"
@@ -30,8 +33,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` under ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The table ``name`` under ``tables_dir``.
+
+    Without a Parquet dataset of that name, the lines of the text files in the
+    folder ``name``.  Their ``line_id`` is unique within one reading; it ascends along
+    the part of a file that one task reads, but not from file to file.
+    """
+    try:
+        return spark.read.parquet(table_path(tables_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    lines = read_lines(spark, f"{tables_dir.rstrip('/')}/{name}")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")
 
 
 def from_rows(spark: SparkSession, rows: Iterable, names: Sequence[str], slices: int | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from quarry.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 FILES_PER_TRIGGER = 1000  # bounds a micro-batch when a large backlog of files is waiting
 
 
@@ -61,6 +63,17 @@ def run(writer: DataStreamWriter, trigger: dict | None = None, keep_running: boo
     return query
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB instead of executor memory."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  trigger: dict | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append every row once to a file sink (exactly once across restarts)."""

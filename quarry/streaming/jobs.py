@@ -20,12 +20,12 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions import field_at, log_hour
-from quarry.operators.parse import valid_flow, valid_hits
+from quarry.operators.parse import json_long_member, json_object, json_string_member, valid_flow, valid_hits
 from quarry.plans.access_log import clean_log, log_fields
 from quarry.plans.site_hits import OWN_HOST
 from quarry.plans.words import tokens
 from quarry.session import run_folder
-from quarry.sources.messages import RECORD_COLUMNS
+from quarry.sources.messages import RECORD_COLUMNS, configured_source, stream_records
 from quarry.sources.tables import (
     ACCESS_LOG,
     FLOW,
@@ -40,6 +40,7 @@ from quarry.streaming.io import (
     path_exists,
     run,
     snapshot_changes,
+    state_on_disk,
     table_stream,
     write_changes,
 )
@@ -163,12 +164,45 @@ def live_members(spark: SparkSession, tables_dir: str, out: str | None = None,
     return view.where(F.col("state") == "up").select("node", "host")
 
 
+def message_stream(spark: SparkSession, tables_dir: str, topics: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """New message records: of the broker's topics when one is configured, else of the table."""
+    source = configured_source(spark, topics)
+    if source:
+        return stream_records(spark, source)
+    return table_stream(spark, tables_dir, MESSAGES, max_files_per_trigger).select(*RECORD_COLUMNS)
+
+
+def streaming_event_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Running number and summed amount of events per hour of event time, topic and type.
+
+    Redelivered records are recognised by their position in the log, which the
+    stream's state keeps, so the result depends neither on the order of arrival nor on
+    restarts.  Nothing is too late to count, hence no watermark ends that memory; it
+    lies on disk, in RocksDB, beside each task.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sink, ckpt = _folders(spark, "streaming_event_totals", out, checkpoint)
+    body = message_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).withColumn("_body", json_object("value"))
+    events = body.select("topic", "partition", "offset", "timestamp", json_string_member(F.col("_body"), "event").alias("event"),
+                         json_long_member(F.col("_body"), "amount").alias("amount")).where("event IS NOT NULL AND amount IS NOT NULL")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    totals = events.dropDuplicates(["topic", "partition", "offset"]).groupBy(hour.alias("hour"), "topic", "event").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("amount").cast("decimal(28,0)")).alias("amount"))
+    with state_on_disk(spark):
+        write_changes(totals, sink, ckpt, trigger)
+    schema = StructType.fromDDL("hour timestamp, topic string, event string, records bigint, amount decimal(38,0)")
+    return _current(spark, sink, ["hour", "topic", "event"], ["records", "amount"], schema)
+
+
 def stream_message_values(spark: SparkSession, tables_dir: str, out: str | None = None,
                           checkpoint: str | None = None, topic: str = "app-events",
                           trigger: dict | None = None) -> DataFrame:
     """Each value of one topic as it arrives, in micro-batches every 3 seconds."""
     sink, ckpt = _folders(spark, "stream_message_values", out, checkpoint)
-    stream = table_stream(spark, tables_dir, MESSAGES)
+    stream = message_stream(spark, tables_dir, topic)
     values = stream.where(F.col("topic") == topic).select("partition", "offset", "value")
     append_files(values, sink, ckpt, trigger=trigger or {"processingTime": "3 seconds"})
     return _read_sink(spark, sink, "partition int, offset bigint, value string")
@@ -181,7 +215,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, out: str | No
     from the stored positions, so each record lands exactly as often as it
     occurs in the input."""
     sink, ckpt = _folders(spark, "resume_ingest_after_stop", out, checkpoint)
-    stream = table_stream(spark, tables_dir, MESSAGES, max_files_per_trigger).select(*RECORD_COLUMNS)
+    stream = message_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     append_files(stream, sink, ckpt, trigger=trigger)
     return _read_sink(
         spark, sink,

@@ -8,8 +8,9 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 INT32 = (-(2**31), 2**31 - 1)
@@ -714,3 +715,110 @@ def last_value_lookup(d):
         v = last.get(pid, {}).get("price_cents")
         out.append((pid, 0 if v is None else v))
     return out
+
+
+def revenue_per_product_day(d):
+    day_of = {}
+    for r in rows(d, "order_file_lines"):
+        name = re.fullmatch(r"order_([0-9]{8})\.txt", r["file_name"])
+        if name:
+            day = datetime.strptime(name[1], "%Y%m%d").replace(tzinfo=timezone.utc)
+            day_of[r["line"]] = min(day, day_of.get(r["line"], day))
+    amounts = Counter()
+    for line, day in day_of.items():
+        f = java_split(line, "\t")
+        amount = strict_int(f[2]) if len(f) >= 3 else None
+        if amount is not None:
+            amounts[day, f[1]] += amount
+    out = []
+    for (day, pid), amount in amounts.items():
+        before = [(c["changed_at"], c["change_seq"], c) for c in rows(d, "catalog_changes") if c["pid"] == pid and c["changed_at"] < day]
+        last = max(before, key=lambda c: c[:2])[2] if before else {"op": "delete"}
+        price = None if last["op"] == "delete" else last["price_cents"]
+        out.append((day.date(), pid, amount, price, None if price is None else amount * price))
+    return out
+
+
+def catalog_history(d):
+    changes = defaultdict(dict)
+    for c in sorted(rows(d, "catalog_changes"), key=lambda c: c["change_seq"]):
+        changes[c["pid"]][c["changed_at"]] = None if c["op"] == "delete" else (c["pname"], c["price_cents"])
+    out = []
+    for pid, at in changes.items():
+        state, since = None, None
+        for when in sorted(at):
+            if at[when] != state:
+                if state:
+                    out.append((pid, *state, since, when))
+                state, since = at[when], when
+        if state:
+            out.append((pid, *state, since, None))
+    return out
+
+
+def load_access_log_table(d):
+    out = []
+    for r, f in log_rows(d):
+        if (len(f) >= 12 and valid_time(f[3]) and re.fullmatch("[+-]([01][0-9]|2[0-3])[0-5][0-9]", f[4])
+                and re.fullmatch("[0-9]{3}", f[8])):
+            ahead = timedelta(hours=int(f[4][1:3]), minutes=int(f[4][3:])) * (-1 if f[4][0] == "-" else 1)
+            size = strict_int(f[9], INT64) if re.fullmatch("[0-9]+", f[9]) else None
+            out.append((r["line_id"], valid_time(f[3]) - ahead, f[0], f[5], f[6], int(f[8]), size,
+                        None if f[10] == "-" else f[10], " ".join(f[11:])))
+    return out
+
+
+def text_search_index(d):
+    lines = rows(d, "word_lines")
+    counts = Counter((w, r["file_name"]) for r in lines for w in re.split("[ \n]", r["line"]) if w)
+    files, total = Counter(w for w, _ in counts), len({r["file_name"] for r in lines})
+    return [(w, name, n, files[w], n * math.log(total / files[w])) for (w, name), n in counts.items()]
+
+
+def column_text_widths(d):
+    out = []
+    for table in ("documents", "embeddings"):
+        data = pq.read_table(f"{d}/{table}.parquet")
+        for field in data.schema:
+            nested = pa.types.is_nested(field.type)
+            widths = [] if nested else [utf16_len(None if v is None else str(v)) for v in data[field.name].to_pylist()]
+            out.append((table, field.name, not nested, None if nested else max(widths, default=0)))
+    return out
+
+
+def host_availability(d):
+    changes = rows(d, "node_events")
+    last, up, down = max((c["event_time"] for c in changes), default=None), {}, {}
+    for c in changes:
+        if c["host"]:
+            times, key = up if c["state"] == "up" else down, (c["node"], c["host"])
+            times[key] = min(c["event_time"], times.get(key, c["event_time"]))
+    spans = defaultdict(list)
+    for key, start in up.items():
+        if down.get(key, last) > start:
+            spans[key[1]].append((start, down.get(key, last)))
+    out = []
+    for host, found in spans.items():
+        periods = []
+        for start, end in sorted(found):
+            if periods and start <= periods[-1][1]:
+                periods[-1][1] = max(end, periods[-1][1])
+            else:
+                periods.append([start, end])
+        out.append((host, len(found), len(periods), sum((b - a for a, b in periods), timedelta()) / timedelta(seconds=1)))
+    return out
+
+
+def streaming_event_totals(d):
+    totals = defaultdict(lambda: [0, 0])
+    for m in {(m["topic"], m["partition"], m["offset"]): m for m in messages(d)}.values():
+        try:
+            body = json.loads(m["value"] or "")
+        except ValueError:
+            continue
+        if isinstance(body, dict) and isinstance(body.get("event"), str) and type(body.get("amount")) is int and (
+                INT64[0] <= body["amount"] <= INT64[1]):
+            total = totals[m["timestamp"].replace(minute=0, second=0, microsecond=0), m["topic"], body["event"]]
+            total[0] += 1
+            total[1] += body["amount"]
+    return [(*key, n, amount) for key, (n, amount) in totals.items()]

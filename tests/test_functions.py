@@ -3,6 +3,7 @@
 import itertools
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -141,3 +142,12 @@ def test_splits_match_the_jdk(spark, pattern, literal):
         assert got == [_jdk_split(spark, v, pattern) for v in values]
 
     check()
+
+
+def test_text_width_refuses_nested_values(spark):
+    register_sql_functions(spark)
+    row = spark.sql("SELECT text_width('a\U0001F600'), text_width(-12), text_width(NULL), text_width('')").first()
+    assert tuple(row) == (3, 3, 0, 0)
+    for arguments in ("array(1, 2)", "map('a', 1)", "named_struct('a', 1)", "1, 2", ""):
+        with pytest.raises(PySparkException):
+            spark.sql(f"SELECT text_width({arguments})").collect()

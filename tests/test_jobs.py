@@ -14,6 +14,7 @@ from quarry.plans import (
     messages,
     orders,
     people,
+    pricing,
     site_hits,
     traffic,
     words,
@@ -31,6 +32,12 @@ FOLDERS = ["sf0.001", "odd"]
 JOBS = {
     "clean_access_log": (access_log.clean_access_log, brute.clean_access_log),
     "hourly_hits": (access_log.hourly_hits, brute.hourly_hits),
+    "load_access_log_table": (access_log.load_access_log_table, brute.load_access_log_table),
+    "revenue_per_product_day": (pricing.revenue_per_product_day, brute.revenue_per_product_day),
+    "catalog_history": (pricing.catalog_history, brute.catalog_history),
+    "text_search_index": (words.text_search_index, brute.text_search_index),
+    "column_text_widths": (words.column_text_widths, brute.column_text_widths),
+    "host_availability": (membership.host_availability, brute.host_availability),
     "extract_urls": (access_log.extract_urls, brute.extract_urls),
     "filter_log_day": (access_log.filter_log_day, brute.filter_log_day),
     "requests_per_client": (access_log.requests_per_client, brute.requests_per_client),

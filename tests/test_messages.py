@@ -6,7 +6,9 @@ import datetime as dt
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from quarry.plans import messages
 from quarry.sources import messages as msg
+from quarry.streaming import jobs
 from quarry.streaming.io import latest_view, write_changes
 
 UTC = dt.timezone.utc
@@ -93,3 +95,23 @@ def test_sink_choice_follows_the_session(spark):
         assert msg.resolve_sink(spark, "/x") == msg.KafkaSink("broker:9092")
     finally:
         spark.conf.unset(msg.BOOTSTRAP_CONF)
+
+
+def test_jobs_read_the_broker_when_one_is_configured(spark, monkeypatch, scratch_dir):
+    """A folder of made-up records stands in for the broker; the table folder does not exist."""
+    records(spark, ['{"event":"a","amount":2}', "x"]).write.parquet(f"{scratch_dir}/broker")
+    table, asked = spark.read.parquet(f"{scratch_dir}/broker"), []
+    monkeypatch.setattr(jobs, "stream_records", lambda spark, source: asked.append(source) or spark.readStream.schema(
+        table.schema).parquet(f"{scratch_dir}/broker"))
+    monkeypatch.setattr(msg, "consume_records", lambda spark, source: asked.append(source) or table)
+    monkeypatch.setattr(messages, "message_log", lambda *_: None)
+    spark.conf.set(msg.BOOTSTRAP_CONF, "broker:9092")
+    try:
+        assert jobs.stream_message_values(spark, "/none", topic="t").count() == 2
+        assert [(r.event, r.records, r.amount) for r in jobs.streaming_event_totals(spark, "/none").collect()] == [("a", 1, 2)]
+        spark.conf.set(msg.TOPICS_CONF, "t,u")
+        assert jobs.resume_ingest_after_stop(spark, "/none").count() == messages.consume_from_earliest(spark, "/none").count() == 2
+    finally:
+        spark.conf.unset(msg.BOOTSTRAP_CONF)
+        spark.conf.unset(msg.TOPICS_CONF)
+    assert [s.topics for s in asked] == ["t", None, "t,u", "t,u"] and {s.starting_offsets for s in asked} == {"earliest"}

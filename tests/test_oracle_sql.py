@@ -7,7 +7,7 @@ import time
 import duckdb
 import pytest
 
-from quarry.plans import access_log, catalog, membership, messages, orders, site_hits, traffic, words
+from quarry.plans import access_log, catalog, membership, messages, orders, pricing, site_hits, traffic, words
 from quarry.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -18,6 +18,11 @@ time.tzset()
 CASES = {
     "clean_access_log": (access_log.clean_access_log, access_log.CLEAN_ACCESS_LOG_SQL),
     "hourly_hits": (access_log.hourly_hits, access_log.HOURLY_HITS_SQL),
+    "load_access_log_table": (access_log.load_access_log_table, access_log.LOAD_ACCESS_LOG_TABLE_SQL),
+    "revenue_per_product_day": (pricing.revenue_per_product_day, pricing.REVENUE_PER_PRODUCT_DAY_SQL),
+    "text_search_index": (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
+    "column_text_widths": (words.column_text_widths, words.COLUMN_TEXT_WIDTHS_SQL),
+    "host_availability": (membership.host_availability, membership.HOST_AVAILABILITY_SQL),
     "extract_urls": (access_log.extract_urls, access_log.EXTRACT_URLS_SQL),
     "filter_log_day": (access_log.filter_log_day, access_log.FILTER_LOG_DAY_SQL),
     "requests_per_client": (access_log.requests_per_client, access_log.REQUESTS_PER_CLIENT_SQL),

@@ -7,7 +7,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from quarry.operators.parse import valid_orders
+from quarry.plans import access_log, words
 from quarry.plans.words import count_words
+from quarry.sources.tables import read_table
 from quarry.sources.text_files import read_lines, read_tagged, write_delimited, write_lines
 from tests import brute
 from tests.compare import assert_same_rows
@@ -62,3 +64,13 @@ def test_writers_round_trip(spark, scratch_dir):
     write_delimited(df, ["s", "n", "t"], f"{scratch_dir}/records")
     back = sorted(r.line for r in read_lines(spark, f"{scratch_dir}/records").collect())
     assert back == ["a\r\t1\tnull", "b\t2\tx"]
+
+
+def test_jobs_read_text_folders_like_tables(spark, scratch_dir):
+    d = tables("odd")
+    for name, job in (("word_lines", words.word_count), ("access_log_lines", access_log.hourly_hits)):
+        write_files(f"{scratch_dir}/{name}", name)
+        assert_same_rows(job(spark, scratch_dir).collect(), job(spark, d).collect())
+    assert_same_rows(words.text_search_index(spark, scratch_dir).collect(), brute.text_search_index(d))
+    lines = read_table(spark, scratch_dir, "word_lines")
+    assert lines.select("line_id").distinct().count() == len(brute.rows(d, "word_lines"))

@@ -65,6 +65,7 @@ CASES = {
     "streaming_site_hits": (jobs.streaming_site_hits, "site_hit_lines", brute.site_hits_routed),
     "streaming_flow_totals": (jobs.streaming_flow_totals, "flow_lines", brute.flow_totals_per_phone),
     "live_members": (jobs.live_members, "node_events", brute.live_members),
+    "streaming_event_totals": (jobs.streaming_event_totals, "broker_messages", brute.streaming_event_totals),
     "resume_ingest_after_stop": (
         jobs.resume_ingest_after_stop, "broker_messages",
         lambda d: [
