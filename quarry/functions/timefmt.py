@@ -17,7 +17,7 @@ from quarry.functions._cols import as_col
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TIME_OF_DAY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_LENIENT_SHAPE = r"^([0-9]{1,9})/([0-9]{1,9})/([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})"
+_LENIENT_SHAPE = r"^([0-9]{1,30})/([0-9]{1,30})/([0-9]{1,30}):([0-9]{1,30}):([0-9]{1,30}):([0-9]{1,30})"
 
 
 def is_log_time(s) -> Column:
@@ -91,16 +91,19 @@ def lenient_log_hour(s) -> Column:
     Fields may be unpadded and out of range; they roll over into the next
     unit (day 32 of March is 1 April, hour 25 is 01 of the next day), and
     text after the seconds is ignored.  The time is wall-clock time in the
-    session time zone, so the hour is the rolled-over wall-clock hour.
+    session time zone: one that a clock change skips is an hour later.
     Texts that do not start with six numeric fields give null.
     """
     c = as_col(s)
-    parts = [F.regexp_extract(c, _LENIENT_SHAPE, i).try_cast("bigint") for i in range(1, 7)]
-    day, month, year, hour, minute, second = parts
-    shaped = c.rlike(_LENIENT_SHAPE) & year.between(1, 9999) & (month <= 120000)
-    base = F.make_date(F.when(shaped, year), F.lit(1), F.lit(1))
-    date = F.date_add(F.add_months(base, (month - 1).cast("int")), (day - 1).cast("int"))
+    day, month, year, hour, minute, second = (F.regexp_extract(c, _LENIENT_SHAPE, i).try_cast("decimal(38,0)") for i in range(1, 7))
     seconds = hour * 3600 + minute * 60 + second
-    total = F.unix_date(date).cast("bigint") * 86400 + seconds
-    hour_of_day = F.floor(F.pmod(total, F.lit(86400)) / 3600).cast("int")
+    of_day = F.pmod(seconds, F.lit(86400)).cast("int")
+    # Clocks have only changed on days that a calendar of ordinary size holds.
+    near = year.between(1, 9998) & (month <= 1200) & (day <= 36500) & (seconds <= 86400 * 36500)
+    first = F.when(near, F.make_date(year.cast("int"), F.lit(1), F.lit(1)))
+    date = F.date_add(F.add_months(first, month.cast("int") - 1), (day - 1 + F.floor(seconds / 86400)).cast("int"))
+    clock = F.try_make_timestamp(F.year(date), F.month(date), F.dayofmonth(date), F.floor(of_day / 3600).cast("int"),
+                                 F.floor(of_day / 60).cast("int") % 60, of_day % 60)
+    hour_of_day = F.coalesce(F.hour(clock), F.floor(of_day / 3600).cast("int"))
+    shaped = c.rlike(_LENIENT_SHAPE)
     return F.when(shaped, F.lpad(hour_of_day.cast("string"), 2, "0"))

@@ -95,6 +95,15 @@ def read_table(spark: SparkSession, url: str, table: str, props: dict[str, str]
     return reader.load()
 
 
+def rename_statement(url: str, old: str, new: str) -> str:
+    """Renames a table, in the words of the database that ``url`` names."""
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:", "jdbc:derby:")):
+        return f"RENAME TABLE {old} TO {new}"
+    if url.startswith("jdbc:sqlserver:"):
+        return f"EXEC sp_rename '{old}', '{new}'"
+    return f"ALTER TABLE {old} RENAME TO {new}"
+
+
 def write_atomic(df: DataFrame, url: str, table: str, props: dict[str, str] | None = None,
                  batch_size: int = 10_000) -> int:
     """Replace ``table``'s rows with ``df``'s, visible all at once; returns the
@@ -115,7 +124,7 @@ def write_atomic(df: DataFrame, url: str, table: str, props: dict[str, str] | No
         writer = writer.option(k, v)
     writer.mode("errorifexists").save()
     if not table_exists(spark, url, table, props):
-        execute(spark, url, [f"RENAME TABLE {staging} TO {table}"], props)
+        execute(spark, url, [rename_statement(url, staging, table)], props)
         return int(written.get["rows"])
     try:
         cols = ", ".join(df.columns)
@@ -155,22 +164,26 @@ def merge_statement(table: str, staging: str, keys: Sequence[str], values: Seque
 
 def mysql_change_statements(table: str, staging: str, keys: Sequence[str], values: Sequence[str],
                             op: str = "op") -> list[str]:
-    """The same changes for MySQL, which has no ``MERGE``: a delete joined to
-    the staged deletes, then an upsert of the staged inserts and updates."""
+    """The same changes for MySQL, which has no ``MERGE``: a delete and an update
+    joined to the staged changes, then an insert of the keys still absent.
+
+    None of them needs a unique key on the table.
+    """
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    cols = ", ".join([*keys, *values])
-    updates = ", ".join(f"{v} = VALUES({v})" for v in values)
+    cols, staged = (", ".join(p + c for c in [*keys, *values]) for p in ("", "s."))
+    sets = ", ".join(f"t.{v} = s.{v}" for v in values)
     return [
         f"DELETE t FROM {table} t JOIN {staging} s ON {on} WHERE s.{op} = 'delete'",
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s WHERE s.{op} <> 'delete' "
-        f"ON DUPLICATE KEY UPDATE {updates}",
+        f"UPDATE {table} t JOIN {staging} s ON {on} SET {sets} WHERE s.{op} <> 'delete'",
+        f"INSERT INTO {table} ({cols}) SELECT {staged} FROM {staging} s LEFT JOIN {table} t ON {on} "
+        f"WHERE s.{op} <> 'delete' AND t.{keys[0]} IS NULL",
     ]
 
 
 def apply_changes(changes: DataFrame, url: str, table: str, keys: Sequence[str], order: str,
                   values: Sequence[str], props: dict[str, str] | None = None, op: str = "op") -> int:
     """Apply the last change per key to ``table`` in one transaction; returns
-    the number of affected rows.  MySQL URLs use a delete plus an upsert,
+    the number of affected rows.  MySQL URLs use a delete, an update and an insert,
     other databases one standard ``MERGE``."""
     spark = changes.sparkSession
     staging = f"{table}_changes_{uuid.uuid4().hex[:8]}"

@@ -104,9 +104,19 @@ def test_log_times(spark):
 
 def test_lenient_hours_roll_over(spark):
     values = ["17/05/2015:10:05:03", "1/3/2025:9:5:3", "31/03/2025:25:00:00", "32/03/2025:23:59:60",
-              "01/03/2025:00:00:00 trailing", "-", "2025-03-01T00:00:00"]
+              "01/03/2025:00:00:00 trailing", "-", "2025-03-01T00:00:00",
+              "01/130000/2025:07:00:00", "01/01/12025:08:00:00", "01/01/0:09:00:00", "1/1/2025:3600000000013:00:00"]
     got = [r[0] for r in one_column(spark, values).select(lenient_log_hour("s")).collect()]
-    assert got == ["10", "09", "01", "00", "00", None, None]
+    assert got == ["10", "09", "01", "00", "00", None, None, "07", "08", "09", "13"]
+
+
+def test_lenient_hours_follow_clock_changes(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = one_column(spark, ["30/03/2025:02:30:00", "30/03/2025:01:30:00"]).select(lenient_log_hour("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in got] == ["03", "01"]
 
 
 def test_prefix_buckets(spark):

@@ -18,16 +18,16 @@ def pairs(spark, items, shard=None):
 
 
 def test_map_and_filter(spark):
-    df = ints(spark, [1, 2, 3, 4])
-    assert [r.d for r in keyed.project(df, d=F.col("v") * 2).collect()] == [2, 4, 6, 8]
-    assert [r.v for r in keyed.filter_rows(df, F.col("v") % 2 != 0).collect()] == [1, 3]
+    df = ints(spark, [7, 10, 13, 18])
+    assert [r.d for r in keyed.project(df, d=F.col("v") * 2).collect()] == [14, 20, 26, 36]
+    assert [r.v for r in keyed.filter_rows(df, F.col("v") % 2 != 0).collect()] == [7, 13]
 
 
 def test_flatten_mixed(spark):
-    df = spark.createDataFrame([(1, "[1,2]"), (2, "3"), (3, "[3,4]"), (4, "null"), (5, "[]")], "id int, j string")
+    df = spark.createDataFrame([(1, "[8,5]"), (2, "6"), (3, "[6,2]"), (4, "null"), (5, "[]")], "id int, j string")
     df = df.select("id", F.parse_json("j").alias("x"))
     out = keyed.flatten_mixed(df, "x", out="item").select(F.variant_get("item", "$", "int").alias("i"))
-    assert sorted(r.i for r in out.collect()) == [1, 2, 3, 3, 4]
+    assert sorted(r.i for r in out.collect()) == [2, 5, 6, 6, 8]
 
 
 def test_conform_schema_casts(spark):
@@ -37,66 +37,66 @@ def test_conform_schema_casts(spark):
 
 
 def test_group_by_expr(spark):
-    df = ints(spark, [1, 2, 3, 4])
+    df = ints(spark, [5, 8, 9, 12])
     got = {r.key: r.items for r in keyed.group_by_expr(df, F.col("v") % 2, F.col("v")).collect()}
-    assert got == {0: [2, 4], 1: [1, 3]}
+    assert got == {0: [8, 12], 1: [5, 9]}
     words = spark.createDataFrame([("plum",), ("quince",), ("pear",), ("quark",)], "w string")
     got = {r.key: r.items for r in keyed.group_by_expr(words, F.substring("w", 1, 1), F.col("w")).collect()}
     assert got == {"p": ["pear", "plum"], "q": ["quark", "quince"]}
 
 
 def test_group_reduce_combine(spark):
-    df = pairs(spark, [("a", 1), ("a", 3), ("a", 6), ("b", 1), ("c", None)])
+    df = pairs(spark, [("x", 2), ("x", 9), ("x", 4), ("y", 7), ("z", None)])
     groups = {r.k: sorted(r.values, key=lambda x: (x is None, x)) for r in keyed.group_by_key(df, ["k"], "v").collect()}
-    assert groups == {"a": [1, 3, 6], "b": [1], "c": [None]}
+    assert groups == {"x": [2, 4, 9], "y": [7], "z": [None]}
     sums = {r.k: r.s for r in keyed.reduce_by_key(df, ["k"], s=F.sum("v")).collect()}
-    assert sums == {"a": 10, "b": 1, "c": None}
+    assert sums == {"x": 15, "y": 7, "z": None}
     comb = {r.k: (r.total, r.n) for r in keyed.combine_by_key(df.where("v is not null"), ["k"], "v").collect()}
-    assert comb == {"a": (10, 3), "b": (1, 1)}
+    assert comb == {"x": (15, 3), "y": (7, 1)}
 
 
 def test_distinct(spark):
-    assert sorted(r.v for r in keyed.distinct_rows(ints(spark, [1, 2, 2, 3, 3, 4])).collect()) == [1, 2, 3, 4]
+    assert sorted(r.v for r in keyed.distinct_rows(ints(spark, [4, 9, 9, 2, 4, 7])).collect()) == [2, 4, 7, 9]
 
 
 def test_shard_aware_aggregation(spark):
-    df = pairs(spark, [("a", 1, 0), ("a", 2, 0), ("b", 2, 0), ("a", 3, 1), ("a", 4, 1), ("b", 3, 1)], shard=True)
+    df = pairs(spark, [("x", 5, 0), ("x", 1, 0), ("y", 3, 0), ("x", 2, 1), ("x", 8, 1), ("y", 4, 1), ("y", 6, 1)], shard=True)
     shard = F.col("shard")
     agg = {r.k: r.value for r in shards.aggregate_by_key(df, ["k"], "v", shard, 0, "max", "sum").collect()}
-    assert agg == {"a": 6, "b": 5}
+    assert agg == {"x": 13, "y": 9}
     fold = {r.k: r.value for r in shards.fold_by_key(df, ["k"], "v", shard, 0).collect()}
-    assert fold == {"a": 10, "b": 5}
+    assert fold == {"x": 16, "y": 13}
     fold10 = {r.k: r.value for r in shards.fold_by_key(df, ["k"], "v", shard, 10).collect()}
-    assert fold10 == {"a": 30, "b": 25}
+    assert fold10 == {"x": 36, "y": 33}
 
 
 def test_shard_reductions(spark):
-    df = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1)], "v int, shard int")
+    df = spark.createDataFrame([(9, 0), (3, 0), (5, 1), (6, 1), (1, 1)], "v int, shard int")
     shard = F.col("shard")
-    assert {r.shard: r.m for r in shards.shard_reduce(df, "v", shard, "max", "m").collect()} == {0: 2, 1: 4}
-    assert {r.shard: sorted(r.items) for r in shards.glom(df, "v", shard).collect()} == {0: [1, 2], 1: [3, 4]}
-    assert shards.sum_shard_maxima(df, "v", shard).first().total == 6
-    assert sorted(r.v for r in shards.select_shard(df, 1, shard).collect()) == [3, 4]
+    assert {r.shard: r.m for r in shards.shard_reduce(df, "v", shard, "max", "m").collect()} == {0: 9, 1: 6}
+    assert {r.shard: sorted(r.items) for r in shards.glom(df, "v", shard).collect()} == {0: [3, 9], 1: [1, 5, 6]}
+    assert shards.sum_shard_maxima(df, "v", shard).first().total == 15
+    assert sorted(r.v for r in shards.select_shard(df, 1, shard).collect()) == [1, 5, 6]
 
 
 def test_physical_shards(spark):
-    df = ints(spark, [1, 2, 3, 4]).repartition(2)
+    df = ints(spark, [3, 11, 5, 8]).repartition(2)
     total = shards.sum_shard_maxima(df, "v").first().total
     maxima = [r.max_v for r in shards.shard_reduce(df, "v").collect()]
-    assert total == sum(maxima) and 4 in maxima
+    assert total == sum(maxima) and 11 in maxima
 
 
 def test_joins_and_cogroup(spark):
-    left = pairs(spark, [("a", 1), ("b", 2), ("c", 3)]).withColumnRenamed("v", "lv")
-    right = pairs(spark, [("a", 4), ("a", 5), ("b", 5), ("d", 9)]).withColumnRenamed("v", "rv")
+    left = pairs(spark, [("k", 7), ("m", 1), ("p", 4)]).withColumnRenamed("v", "lv")
+    right = pairs(spark, [("k", 3), ("k", 8), ("m", 6), ("t", 2)]).withColumnRenamed("v", "rv")
     inner = sorted(map(tuple, joins.inner_join(left, right, ["k"]).collect()))
-    assert inner == [("a", 1, 4), ("a", 1, 5), ("b", 2, 5)]
+    assert inner == [("k", 7, 3), ("k", 7, 8), ("m", 1, 6)]
     lj = sorted(map(tuple, joins.left_join(left, right, ["k"]).collect()), key=repr)
-    assert ("c", 3, None) in lj and len(lj) == 4
+    assert ("p", 4, None) in lj and len(lj) == 4
     rj = sorted(map(tuple, joins.right_join(left, right, ["k"]).collect()), key=repr)
-    assert ("d", None, 9) in rj and len(rj) == 4
+    assert ("t", None, 2) in rj and len(rj) == 4
     cg = {r.k: (sorted(r.lefts), sorted(r.rights)) for r in keyed.cogroup(left, right, "k", "lv", "rv").collect()}
-    assert cg == {"a": ([1], [4, 5]), "b": ([2], [5]), "c": ([3], []), "d": ([], [9])}
+    assert cg == {"k": ([7], [3, 8]), "m": ([1], [6]), "p": ([4], []), "t": ([], [2])}
 
 
 def test_null_keys_match_in_keyed_joins(spark):
@@ -124,18 +124,18 @@ def test_broadcast_only_under_the_measured_size(spark):
 
 
 def test_set_operations(spark):
-    left, right = ints(spark, [1, 2, 3, 4, 6, 7, 12]), ints(spark, [1, 2, 3, 4, 5, 10, 11])
-    assert sorted(r.v for r in sets.intersection(left, right).collect()) == [1, 2, 3, 4]
-    assert sets.union_all(left, right).count() == 14
-    assert sorted(r.v for r in sets.subtract(left, right).collect()) == [6, 7, 12]
+    left, right = ints(spark, [3, 8, 14, 15, 21]), ints(spark, [8, 9, 15, 30])
+    assert sorted(r.v for r in sets.intersection(left, right).collect()) == [8, 15]
+    assert sets.union_all(left, right).count() == 9
+    assert sorted(r.v for r in sets.subtract(left, right).collect()) == [3, 14, 21]
     dups = ints(spark, [1, 1, 6, 6, None])
     assert sorted(r.v for r in sets.subtract(dups, ints(spark, [1, None])).collect()) == [6, 6]
 
 
 def test_zip_pairs_by_position(spark):
-    left, right = ints(spark, [1, 2, 3, 4, 6, 7, 12]), ints(spark, [1, 2, 3, 4, 5, 10, 11])
+    left, right = ints(spark, [3, 8, 14, 15]), ints(spark, [2, 9, 11, 30])
     zipped = sets.zip_rows(left, right, ["v"], ["v"]).orderBy("pos").collect()
-    assert [(r.left_v, r.right_v) for r in zipped][-3:] == [(6, 5), (7, 10), (12, 11)]
+    assert [(r.left_v, r.right_v) for r in zipped][-2:] == [(14, 11), (15, 30)]
     try:
         sets.zip_rows(left, ints(spark, [1]), ["v"], ["v"])
         raise AssertionError("unequal lengths must raise")
@@ -151,8 +151,8 @@ def test_positions_are_dense_across_partitions(spark):
 
 
 def test_text_sort_and_top_n(spark):
-    keys = spark.createDataFrame([("1",), ("2",), ("11",)], "k string")
-    assert [r.k for r in ordering.sort_by(keys, "k").collect()] == ["1", "11", "2"]
+    keys = spark.createDataFrame([("3",), ("25",), ("4",)], "k string")
+    assert [r.k for r in ordering.sort_by(keys, "k").collect()] == ["25", "3", "4"]
     top = ordering.top_n(ints(spark, [5, 1, 9, 7, 3]), 3, [F.col("v").desc()]).collect()
     assert [(r.rank, r.v) for r in top] == [(1, 9), (2, 7), (3, 5)]
 
@@ -172,7 +172,7 @@ def test_preview_takes_first_rows(spark):
 
 
 def test_layout(spark):
-    df = ints(spark, [1, 2, 3, 4])
+    df = ints(spark, [2, 5, 6, 9])
     placed = layout.hash_partition(df, 2, ["v"])
     assert placed.rdd.getNumPartitions() == 2
     six = spark.createDataFrame([(i,) for i in range(1, 7)], "v int").repartition(3)
@@ -185,15 +185,15 @@ def test_layout(spark):
 
 
 def test_persist_and_checkpoint(spark):
-    base = keyed.project(ints(spark, [1, 2, 3, 4]), v=F.col("v") + 1)
+    base = keyed.project(ints(spark, [2, 6, 7, 10]), v=F.col("v") + 1)
     shared = layout.persist_shared(base)
     try:
-        assert sorted(r.v for r in shared.collect()) == [2, 3, 4, 5]
-        assert sorted(r.v + 1 for r in shared.collect()) == [3, 4, 5, 6]
+        assert sorted(r.v for r in shared.collect()) == [3, 7, 8, 11]
+        assert sorted(r.v + 1 for r in shared.collect()) == [4, 8, 9, 12]
     finally:
         shared.unpersist()
     saved = layout.checkpoint_table(base)
-    assert sorted(r.v + 2 for r in saved.collect()) == [4, 5, 6, 7]
+    assert sorted(r.v + 2 for r in saved.collect()) == [5, 9, 10, 13]
 
 
 def test_exists_and_last_value_lookups(spark):
@@ -240,7 +240,17 @@ def test_change_statements():
     assert "WHEN NOT MATCHED AND s.op <> 'delete' THEN INSERT (pid, pname, price_cents)" in merge
     mysql = jdbc.mysql_change_statements("products", "stage", ["pid"], ["pname"])
     assert mysql[0] == "DELETE t FROM products t JOIN stage s ON t.pid = s.pid WHERE s.op = 'delete'"
-    assert mysql[1].endswith("ON DUPLICATE KEY UPDATE pname = VALUES(pname)")
+    assert mysql[1] == "UPDATE products t JOIN stage s ON t.pid = s.pid SET t.pname = s.pname WHERE s.op <> 'delete'"
+    assert mysql[2] == ("INSERT INTO products (pid, pname) SELECT s.pid, s.pname FROM stage s LEFT JOIN products t ON t.pid = s.pid "
+                        "WHERE s.op <> 'delete' AND t.pid IS NULL")
+
+
+def test_a_finished_table_is_renamed_as_its_database_asks():
+    from quarry.sources import jdbc
+
+    assert jdbc.rename_statement("jdbc:postgresql://db/x", "a", "b") == "ALTER TABLE a RENAME TO b"
+    assert jdbc.rename_statement("jdbc:mysql://db/x", "a", "b") == "RENAME TABLE a TO b"
+    assert jdbc.rename_statement("jdbc:sqlserver://db", "a", "b") == "EXEC sp_rename 'a', 'b'"
 
 
 def test_latest_changes_per_key(spark):
