@@ -49,31 +49,39 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def connect_buckets(members: DataFrame, items: DataFrame, may_link: Callable[[Column, Column], Column],
-                    verify: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def connect_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column],
+                    verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame | None:
     """``components`` of the linked pairs among nodes that share a bucket.
 
-    ``members`` has distinct (bucket, node), ``items`` an ``item`` for each
-    node.  ``may_link`` is a cheap condition on two items that every linked
-    pair meets; ``verify`` gets the distinct pairs (a, b) that meet it and
-    returns those that are linked.  None when nothing is linked.
+    ``members`` has distinct (bucket, node).  ``describe`` gets the nodes that share
+    a bucket with others and returns one row for each, with a small ``item``.
+    ``may_link`` is a cheap condition on two items that every linked pair
+    meets; ``verify`` gets the distinct pairs (a, b) that meet it and the described nodes,
+    and returns the pairs that are linked.  None when nothing is linked.
 
     Only pairs that may join two components matter.  First one node of each
-    bucket meets all others, which brings groups of near copies together.
+    bucket meets all others, the one that shares most buckets: of a group of
+    near copies, this is the text that the others were made from, and links to it bring the group together.
     Then all pairs across the components left in a bucket meet; in a bucket
     of over ``ALL_PAIRS`` nodes, a growing number of hubs at a time meets all
     others and leaves.  No pair across components goes unchecked.
     """
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket").select("bucket", "node", "n"), "bucket-members")
+    described = stored(describe(members.select("node").distinct()), "bucket-items")
+    items = described.select("node", "item")
+
     def linked(pairs: DataFrame) -> DataFrame:
-        return stored(verify(stored(pairs.select("a", "b").distinct(), "near-pairs")).select("a", "b"), "verified-links")
+        return stored(verify(stored(pairs.select("a", "b").distinct(), "near-pairs"), described).select("a", "b"), "verified-links")
 
     def with_items(pairs: DataFrame) -> DataFrame:
         left, right = (items.select(F.col("node").alias(x), F.col("item").alias(f"{x}_item")) for x in "ab")
         return pairs.join(left, "a").join(right, "b").where(may_link(F.col("a_item"), F.col("b_item")))
 
-    hubs = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).where("n > 1")
-    members = stored(members.join(hubs, "bucket").where("node <> hub").select("bucket", "node", "hub"), "bucket-members")
-    links = linked(with_items(members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()))
+    company = members.join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    hubs = company.groupBy("bucket").agg(F.max_by("node", "company").alias("hub"))
+    met = members.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = linked(with_items(met.distinct()))
     members, labels, hubs_per_bucket = members.select("bucket", "node"), None, HUBS
     while True:
         if not links.isEmpty():

@@ -119,44 +119,54 @@ def document_points(documents: DataFrame, size: int, similarity: float) -> DataF
                 shingles = shingle_set(text, size, hashes)
                 codes = (shingles >> np.uint64(32)).astype("u4")
                 order = np.lexsort((codes, common[codes >> np.uint32(32 - CELL_BITS)]))
-                rare = codes[order[: int((1 - similarity) * len(codes) + 1e-9) + 1]]
+                rare = shingles[order[: int((1 - similarity) * len(codes) + 1e-9) + 1]]
                 odd = np.bincount(codes % ODD_GROUPS, minlength=ODD_GROUPS) % 2
                 for column, value in zip(columns, (
                         len(shingles), set_number(shingles) if len(shingles) else None,
                         np.bincount(codes % GROUPS, minlength=GROUPS).astype("i4"),
-                        np.packbits(odd.astype(bool)).view("i8"), np.unique(rare).view("i4"))):
+                        np.packbits(odd.astype(bool)).view("i8"), rare.view("i8"))):
                     column.append(value)
             return [batch["doc_id"], *columns]
 
         return convert
 
     return per_batch(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 500,
-                     "doc_id long, n_shingles long, node long, point array<int>, odd array<long>, rare array<int>", make)
+                     "doc_id long, n_shingles long, node long, point array<int>, odd array<long>, rare array<long>", make)
 
 
 def may_be_similar(percent: int):
-    """Whether the points of two documents allow ``percent`` of their union to be shared.
+    """Whether the sizes and odd groups of two documents allow ``percent`` of their union to be shared.
 
-    With sizes n and m, the sets must share percent * (n + m) / (100 + percent),
-    and at most (100 - percent) * (n + m) / (100 + percent) shingles may be in
-    one of them only.  Every small group that is odd in one set and even in the
-    other holds such a shingle.
+    With sizes n and m, at most (100 - percent) * (n + m) / (100 + percent)
+    shingles may be in one of the sets only.  Every small group that is odd in one
+    set and even in the other holds such a shingle.
     """
     def condition(a: Column, b: Column) -> Column:
-        both = a["n"] + b["n"]
         apart = sum((F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(ODD_GROUPS // 64)), F.lit(0))
-        most = sum((F.least(a["point"][i], b["point"][i]).cast("long") for i in range(GROUPS)), F.lit(0))
         sizes = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
-        return sizes & ((100 + percent) * apart <= (100 - percent) * both) & ((100 + percent) * most >= percent * both)
+        return sizes & ((100 + percent) * apart <= (100 - percent) * (a["n"] + b["n"]))
 
     return condition
 
 
-def similar(pairs: DataFrame, documents: DataFrame, points: DataFrame, size: int, percent: int) -> DataFrame:
+def within_minima(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose points allow ``percent`` of the union to be shared.
+
+    The sets must share percent * (n + m) / (100 + percent) shingles, and the
+    smaller coordinates of their points add up to at least as many.
+    """
+    left, right = (described.select(F.col("node").alias(x), F.col("item.n").alias(f"{x}_n"), F.col("point").alias(f"{x}_point")) for x in "ab")
+    most = sum((F.least(F.col("a_point")[i], F.col("b_point")[i]).cast("long") for i in range(GROUPS)), F.lit(0))
+    enough = (100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))
+    return stored(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"), "pairs-within-minima")
+
+
+def similar(pairs: DataFrame, documents: DataFrame, points: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union.
 
     Only one document of each set in question is read again.
     """
+    pairs = within_minima(pairs, described, percent)
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
     near = broadcast_if_small(wanted)[0]
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
@@ -180,9 +190,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     sets = stored(document_points(documents, size, percent / 100), "document-points")
     distinct = stored(sets.where("node IS NOT NULL").dropDuplicates(["node"]).select(
-        "node", "rare", F.struct(F.col("n_shingles").alias("n"), "point", "odd").alias("item")), "distinct-points")
-    labels = connect_buckets(distinct.select("node", F.explode("rare").alias("bucket")), distinct.select("node", "item"),
-                             may_be_similar(percent), lambda pairs: similar(pairs, documents, sets, size, percent))
+        "node", "rare", "point", F.struct(F.col("n_shingles").alias("n"), "odd").alias("item")), "distinct-points")
+    labels = connect_buckets(distinct.select("node", F.explode("rare").alias("bucket")),
+                             lambda nodes: distinct.select("node", "point", "item").join(nodes, "node", "left_semi"), may_be_similar(percent),
+                             lambda pairs, described: similar(pairs, documents, sets, described, size, percent))
     lowest = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"))
     if labels is not None:
         lowest = lowest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
