@@ -103,7 +103,7 @@ def cell_counts(documents: DataFrame, size: int) -> np.ndarray:
 def document_points(documents: DataFrame, size: int, similarity: float) -> DataFrame:
     """What the join knows of every document without its whole set.
 
-    ``doc_id``, ``n_shingles``, ``node`` (one number per distinct set; null for
+    ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (one number per distinct set; null for
     an empty one), ``point`` (group counts), ``odd`` (which of many smaller
     groups have an odd count, one bit each) and ``rare``: as many of the rarest
     shingles as two similar sets cannot both lack.
@@ -126,12 +126,12 @@ def document_points(documents: DataFrame, size: int, similarity: float) -> DataF
                         np.bincount(codes % GROUPS, minlength=GROUPS).astype("i4"),
                         np.packbits(odd.astype(bool)).view("i8"), rare.view("i8"))):
                     column.append(value)
-            return [batch["doc_id"], *columns]
+            return [batch["doc_id"], batch["text_hash"], *columns]
 
         return convert
 
-    return per_batch(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 500,
-                     "doc_id long, n_shingles long, node long, point array<int>, odd array<long>, rare array<long>", make)
+    return per_batch(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"), 500,
+                     "doc_id long, text_hash long, n_shingles long, node long, point array<int>, odd array<long>, rare array<long>", make)
 
 
 def may_be_similar(percent: int):
@@ -180,11 +180,11 @@ def similar(pairs: DataFrame, documents: DataFrame, points: DataFrame, described
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``text_hash`` and ``group`` of every document.
 
     Documents link when their sets of ``size``-word shingles share at least
     ``percent`` of their union.  ``component_id`` is the smallest doc_id
-    reachable through links.  Documents without words link with nothing.  Rows
+    reachable through links; ``group`` is a number of the component, whatever its ids.  Documents without words link with nothing.  Rows
     that repeat an id are documents of their own; a null id never names a
     component that has another.
     """
@@ -196,33 +196,39 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
                              lambda pairs, described: similar(pairs, documents, sets, described, size, percent))
     lowest = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("low"))
     if labels is not None:
-        lowest = lowest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        named = lowest.groupBy("component").agg(F.min("low").alias("component_id"))
-        lowest = lowest.join(named, "component").select("node", "component_id")
+        lowest = lowest.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        named = lowest.groupBy("group").agg(F.min("low").alias("component_id"))
+        lowest = lowest.join(named, "group").select("node", "group", "component_id")
     else:
-        lowest = lowest.withColumnRenamed("low", "component_id")
-    return sets.select("doc_id", "n_shingles", "node").join(stored(lowest, "set-components"), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        lowest = lowest.select("node", F.col("node").alias("group"), F.col("low").alias("component_id"))
+    return sets.select("doc_id", "text_hash", "n_shingles", "node").join(stored(lowest, "set-components"), "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", "group")
 
 
 def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, that of the smallest id.
 
-    Documents without words stay.  Among rows that share that id, any one stays.
+    Documents without words stay.  Rows are told apart by id and text, so a text
+    stays when another one under the same id goes.  Of rows equal in both, one stays.
+    ``documents`` has no columns ``_doc`` and ``_hash``.
     """
-    groups = stored(near_duplicates(documents, size, percent), "document-groups")
-    lost = groups.where((F.col("n_shingles") > 0) & (F.col("component_id") != F.col("doc_id")))
-    lost = stored(lost.select("doc_id").distinct(), "lost-documents")
-    kept = documents.join(broadcast_if_small(lost)[0], "doc_id", "left_anti").select(documents.columns)
-    repeated = groups.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = stored(repeated.where("count > 1").select("doc_id"), "repeated-ids")
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"), F.col("text_hash").alias("_hash")]
+    groups = stored(near_duplicates(documents, size, percent).where("n_shingles > 0").select(*key, "group"), "document-groups")
+    smallest = groups.groupBy("group").agg(F.min("_doc").alias("low"))
+    first = groups.join(smallest, "group").where("_doc = low").groupBy("group", "low").agg(F.min("_hash").alias("first"))
+    lost = groups.join(first, "group").where("_doc <> low OR _hash <> first").select("_doc", "_hash").distinct()
+    repeated = groups.groupBy("_doc", "_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_doc", "_hash")
+    keyed = documents.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64("text")})
+    kept = keyed.join(broadcast_if_small(stored(lost, "lost-documents"))[0], ["_doc", "_hash"], "left_anti")
+    repeated = stored(repeated, "repeated-documents")
     if repeated.isEmpty():
-        return kept
+        return kept.select(documents.columns)
     side = broadcast_if_small(repeated)[0]
-    return kept.join(side, "doc_id", "left_anti").select(documents.columns).unionByName(
-        kept.join(side, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+    once = kept.join(side, ["_doc", "_hash"], "left_semi").dropDuplicates(["_doc", "_hash"])
+    return kept.join(side, ["_doc", "_hash"], "left_anti").unionByName(once).select(documents.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their 4-word shingles."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)
+    found = near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -120,6 +120,10 @@ def test_near_duplicates_match_all_pairs(spark, odd_documents, no_documents):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
     odd = shingle_join.one_of_each_group(odd_documents)
     assert odd.columns == odd_documents.columns and odd.where("doc_id = 1").count() == 1
+    assert odd.where("doc_id = 5").count() == 2  # two texts under one id
+    copies = [(5, "another text under the same id"), (5, "a b c d e f g"), (4, "a b c d e f g"), (None, "h i j k l m"), (None, "h i j k l m")]
+    kept = shingle_join.one_of_each_group(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == [(4, "a b c d e f g"), (5, "another text under the same id"), (None, "h i j k l m")]
     assert shingle_join.near_duplicates(no_documents).count() == 0
 
 
