@@ -36,7 +36,7 @@ def word_features(word: str) -> list[str]:
 def lines_of_words(text: str) -> list[list[str]]:
     """The lower-case words of each line that has a letter."""
     lines = (LETTERS.findall(line) for line in text.lower().split("\n"))
-    return [words for words in lines if any(w.isalpha() for w in words)]
+    return [words for words in lines if any(c.isalpha() for w in words for c in w)]
 
 
 def train_language_chain(rows: list[tuple[str, str]], seed: int = 1) -> ChainModel:

@@ -88,12 +88,15 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` largest
     inner products with the vectors of other ids, ties to the smaller id.
 
-    Both tables have ``vec_id`` and ``vector``, integers of one length whose
-    products stay below 2^53.  Vectors are dealt to trees and queries to parts
+    Both tables have ``vec_id`` and ``vector``, integers whose products stay below
+    2^53.  Shorter vectors count as having zeros at their end.  Vectors are dealt to trees and queries to parts
     of bounded size, every part visits every tree, and the trees' best are merged.
     """
-    trees = max(1, math.ceil(vectors.count() / TREE_SIZE))
-    parts = max(1, math.ceil(queries.count() / QUERIES))
+    (n_vectors, longest), (n_queries, longest_query) = (
+        df.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for df in (vectors, queries))
+    trees, parts = max(1, math.ceil(n_vectors / TREE_SIZE)), max(1, math.ceil(n_queries / QUERIES))
+    zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(max(longest, longest_query, 1)) - F.size("vector"))
+    vectors, queries = (df.select("vec_id", F.concat("vector", zeros).alias("vector")) for df in (vectors, queries))
     turn = F.monotonically_increasing_id()
 
     def everywhere(n: int) -> Column:

@@ -140,6 +140,17 @@ def test_tree_search_equals_a_full_scan(spark):
         assert [got[q, k + 1] for k in range(10)] == [(i, scores[i]) for i in best]
 
 
+def test_shorter_vectors_end_in_zeros(spark):
+    table = spark.createDataFrame([(1, [2, 3]), (2, []), (3, [5, 7, 1])], "vec_id long, vector array<long>")
+    found = metric_tree.largest_products(table, table.where("vec_id < 3")).collect()
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == {(1, 1, 3, 31), (1, 2, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0)}
+    assert metric_tree.largest_products(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_letter_beside_signs_is_a_letter():
+    assert all(language_chain.lines_of_words(text) for text in ("CO²", "H₂O")) and not language_chain.lines_of_words("12 ²")
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 0.0]), (None, [1.0, 1.0])]
     whole = metric_tree.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
