@@ -123,3 +123,13 @@ def test_short_lines_and_lines_without_blanks_are_cut(spark, odd_documents):
     rows = [(i, text, None, None, 0) for i, text in enumerate(texts)]
     cut = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
     assert [cut[i] for i in range(5)] == [texts[0], "\nChapter 2\n\u0915\u093e", signs, "", "---"]
+
+
+def test_long_lines_in_another_word_order_stay(spark, odd_documents):
+    """Invented words; the third line is the first one with a few letters changed."""
+    words = [f"{chr(97 + i % 26) * 3}{i}word" for i in range(700)]
+    line, turned = " ".join(words), " ".join(words[350:] + words[:350])
+    near = line.replace("word aaa26", "wort aaa26").replace("word ccc80", "wort ccc80")
+    rows = [(i, text, "en", "a", len(text)) for i, text in enumerate([line, turned, near])]
+    found = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert found == {0: line, 1: turned, 2: ""}
