@@ -7,7 +7,7 @@ import time
 import duckdb
 import pytest
 
-from quarry.plans import access_log, catalog, membership, messages, orders, pricing, site_hits, traffic, words
+from quarry.plans import access_log, catalog, membership, messages, orders, pricing, site_hits, traffic, visitors, words
 from quarry.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -23,6 +23,11 @@ CASES = {
     "text_search_index": (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
     "column_text_widths": (words.column_text_widths, words.COLUMN_TEXT_WIDTHS_SQL),
     "host_availability": (membership.host_availability, membership.HOST_AVAILABILITY_SQL),
+    "host_availability_per_day": (membership.host_availability_per_day, membership.HOST_AVAILABILITY_PER_DAY_SQL),
+    "live_servers_per_hour": (membership.live_servers_per_hour, membership.LIVE_SERVERS_PER_HOUR_SQL),
+    "busiest_minute_per_client": (visitors.busiest_minute_per_client, visitors.BUSIEST_MINUTE_PER_CLIENT_SQL),
+    "page_transitions": (visitors.page_transitions, visitors.PAGE_TRANSITIONS_SQL),
+    "visitor_retention": (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
     "extract_urls": (access_log.extract_urls, access_log.EXTRACT_URLS_SQL),
     "filter_log_day": (access_log.filter_log_day, access_log.FILTER_LOG_DAY_SQL),
     "requests_per_client": (access_log.requests_per_client, access_log.REQUESTS_PER_CLIENT_SQL),
