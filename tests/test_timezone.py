@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from quarry.plans import access_log, membership, messages
+from quarry.plans import access_log, membership, messages, visitors
 from tests.compare import normalise
 from tests.conftest import tables
 
@@ -20,6 +20,10 @@ JOBS = [
     messages.stamp_messages,
     messages.latest_value_per_key,
     membership.node_uptime,
+    membership.host_availability_per_day,
+    membership.live_servers_per_hour,
+    visitors.busiest_minute_per_client,
+    visitors.visitor_retention,
 ]
 
 
