@@ -133,3 +133,12 @@ def test_long_lines_in_another_word_order_stay(spark, odd_documents):
     rows = [(i, text, "en", "a", len(text)) for i, text in enumerate([line, turned, near])]
     found = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
     assert found == {0: line, 1: turned, 2: ""}
+
+
+def test_long_lines_with_words_put_in_are_similar(spark, odd_documents):
+    """Invented words; the new ones at the start move all others to other places."""
+    line = " ".join(f"{chr(97 + i % 26) * 3}{i}word" for i in range(200))
+    longer = "some other words that were put in before all the ones that followed " + line
+    rows = [(i, text, "en", "a", len(text)) for i, text in enumerate([line, longer, line[900:] + " " + line[:900]])]
+    found = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert found == {0: line, 1: "", 2: rows[2][1]}
