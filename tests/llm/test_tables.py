@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import fuzzy_lines, host_rules, source_mix, url_filters
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,3 +143,12 @@ def test_long_lines_with_words_put_in_are_similar(spark, odd_documents):
     rows = [(i, text, "en", "a", len(text)) for i, text in enumerate([line, longer, line[900:] + " " + line[:900]])]
     found = {r.doc_id: r.text for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, odd_documents.schema)).collect()}
     assert found == {0: line, 1: "", 2: rows[2][1]}
+
+
+def test_a_document_that_only_adds_words_to_a_long_line_leaves_the_corpus(spark, odd_documents):
+    """Invented words; only the first document's line is new."""
+    line = " ".join(f"{chr(97 + i % 26) * 3}{i}word" for i in range(200))
+    texts = [line, "some other words that were put in before all the ones that followed " + line]
+    documents = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in enumerate(texts)], odd_documents.schema)
+    kept = corpus_pipeline.cut_repeated_lines(spark, documents, "").collect()
+    assert [(r.doc_id, r.text, r.n_chars) for r in kept] == [(0, line, len(line))]
