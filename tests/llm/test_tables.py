@@ -145,6 +145,29 @@ def test_long_lines_with_words_put_in_are_similar(spark, odd_documents):
     assert found == {0: line, 1: "", 2: rows[2][1]}
 
 
+def test_lines_are_similar_by_their_edit_distance_alone(spark):
+    """Invented words; pieces settle long lines whose words moved, and never contradict the edit distance."""
+    draw = random.Random(8)
+    line = [f"{chr(97 + i % 26) * 2}{i}w\u00f6rd" for i in range(150)]
+    moved = [(" ".join(line), "some words put in before " + " ".join(line[:60] + line[64:])),
+             ("same " * 400 + "end of it", "same " * 440 + "end of it")]
+    rows = [*moved, ("", "a"), ("\u4e00\u4e01" * 20, "\u4e01\u4e00" * 20), (" ".join(line), " ".join(line[75:] + line[:75]))]
+    for i in range(120):
+        a = draw.choices(line[:40], k=draw.randint(2, 80))
+        b = [draw.choice(line) if draw.random() < i / 250 else w for w in a if draw.random() > i / 1000]
+        rows.append((" ".join(a), " ".join(b)))
+    texts = {t: n for n, t in enumerate(sorted({t for row in rows for t in row}))}
+    pairs = spark.createDataFrame([(texts[a], texts[b]) for a, b in rows], "a long, b long")
+    lines = spark.createDataFrame([(n, t) for t, n in texts.items()], "node long, line string")
+    found = {(r.a, r.b) for r in fuzzy_lines._similar_lines(pairs, lines, 0.8).collect()}
+    a, b = F.col("a"), F.col("b")
+    most = F.floor(F.greatest(F.length(a), F.length(b)) * 0.2 + 1e-9).cast("int")
+    judged = spark.createDataFrame(rows, "a string, b string").select(
+        "a", "b", (F.levenshtein(a, b) <= most).alias("similar"), fuzzy_lines._few_edits_by_pieces(a, b, most).alias("settled")).collect()
+    assert found == {(texts[r.a], texts[r.b]) for r in judged if r.similar} and 20 < len(found) < len(rows) - 20
+    assert all(r.similar for r in judged if r.settled) and {(r.a, r.b) for r in judged if r.settled} >= set(moved)
+
+
 def test_a_document_that_only_adds_words_to_a_long_line_leaves_the_corpus(spark, odd_documents):
     """Invented words; only the first document's line is new."""
     line = " ".join(f"{chr(97 + i % 26) * 3}{i}word" for i in range(200))
