@@ -25,7 +25,7 @@ from quarry.llm.components import connect_buckets
 from quarry.operators.joins import broadcast_if_small
 from quarry.sources.tables import read_table
 
-#: Coordinates of a point.
+#: Fewest coordinates of a point.  Larger sets have more, so that no coordinate counts many shingles.
 GROUPS = 64
 #: Smaller groups of which only odd and even counts are kept; a multiple of 64.
 ODD_GROUPS = 512
@@ -83,6 +83,24 @@ def set_number(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def group_counts(codes: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its shingles each group has.
+
+    The number of groups is a power of two, about a fourth to an eighth of a large set's size.
+    """
+    groups = max(GROUPS, 1 << (len(codes) // 4).bit_length() >> 1)
+    return np.bincount(codes % np.uint32(groups), minlength=groups).astype("i4")
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """What the smaller coordinates of two points add up to; their sets share no more shingles.
+
+    The point with more groups is folded to as many as the other has.
+    """
+    groups = min(len(a), len(b))
+    return int(np.minimum(a.reshape(-1, groups).sum(0), b.reshape(-1, groups).sum(0)).sum())
+
+
 def cell_counts(documents: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all documents fall into each cell of their hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +141,7 @@ def document_points(documents: DataFrame, size: int, similarity: float) -> DataF
                 odd = np.bincount(codes % ODD_GROUPS, minlength=ODD_GROUPS) % 2
                 for column, value in zip(columns, (
                         len(shingles), set_number(shingles) if len(shingles) else None,
-                        np.bincount(codes % GROUPS, minlength=GROUPS).astype("i4"),
+                        group_counts(codes),
                         np.packbits(odd.astype(bool)).view("i8"), rare.view("i8"))):
                     column.append(value)
             return [batch["doc_id"], batch["text_hash"], *columns]
@@ -156,9 +174,18 @@ def within_minima(pairs: DataFrame, described: DataFrame, percent: int) -> DataF
     smaller coordinates of their points add up to at least as many.
     """
     left, right = (described.select(F.col("node").alias(x), F.col("item.n").alias(f"{x}_n"), F.col("point").alias(f"{x}_point")) for x in "ab")
-    most = sum((F.least(F.col("a_point")[i], F.col("b_point")[i]).cast("long") for i in range(GROUPS)), F.lit(0))
-    enough = (100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))
-    return stored(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"), "pairs-within-minima")
+
+    def make():
+        def convert(batch: pa.RecordBatch) -> list:
+            sizes = batch["a_n"].to_numpy() + batch["b_n"].to_numpy()
+            points = zip(*([point.values.to_numpy() for point in batch[x]] for x in ("a_point", "b_point")))
+            most = np.fromiter((most_shared(a, b) for a, b in points), np.int64, batch.num_rows)
+            enough = pa.array((100 + percent) * most >= percent * sizes)
+            return [batch[x].filter(enough) for x in "ab"]
+
+        return convert
+
+    return stored(per_batch(pairs.join(left, "a").join(right, "b"), 1000, "a long, b long", make), "pairs-within-minima")
 
 
 def similar(pairs: DataFrame, documents: DataFrame, points: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:

@@ -127,6 +127,16 @@ def test_near_duplicates_match_all_pairs(spark, odd_documents, no_documents):
     assert shingle_join.near_duplicates(no_documents).count() == 0
 
 
+def test_points_tell_large_sets_apart():
+    draw = np.random.default_rng(3)
+    codes = draw.integers(0, 1 << 32, 40_000, dtype=np.uint32)
+    for size in (40, 900, 1100, 20_000):
+        a, part, near = codes[:size], codes[size * 3 // 10:][:size], codes[size // 20:][:size - size // 10]
+        points = [shingle_join.group_counts(x) for x in (a, part, near)]
+        assert shingle_join.most_shared(points[0], points[2]) == len(near)
+        assert size * 7 // 10 <= shingle_join.most_shared(points[0], points[1]) < 0.9 * size
+
+
 def test_tree_search_equals_a_full_scan(spark):
     draw = np.random.default_rng(5)
     vectors = np.concatenate([draw.integers(-900, 900, (1500, 8)), np.full((400, 8), 300)])
